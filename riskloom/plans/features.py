@@ -304,3 +304,153 @@ def application_feature_history(spark: SparkSession, source_dir: str) -> DataFra
     path = f"{storage.workspace(spark, source_dir)}/application_feature_history"
     snapshots.replace_table(application_history_frame(spark, source_dir), path)
     return spark.read.parquet(path)
+
+
+# --- reference SQL (DuckDB, input tables as views; timestamps as naive UTC) --------------
+
+APPLICATION_FEATURES_SQL = """
+SELECT SK_ID_CURR, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY, DAYS_BIRTH, DAYS_EMPLOYED,
+       TIMESTAMP '2018-01-01 00:00:00' AS event_timestamp
+FROM application_train
+UNION ALL
+SELECT SK_ID_CURR, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY, DAYS_BIRTH, DAYS_EMPLOYED,
+       TIMESTAMP '2018-01-01 00:00:00'
+FROM application_test
+"""
+
+BUREAU_FEATURES_SQL = """
+SELECT SK_ID_CURR,
+       count(SK_ID_BUREAU) AS bureau_credit_count,
+       CAST(count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') AS BIGINT) AS bureau_credit_active_count,
+       avg(DAYS_CREDIT_ENDDATE) AS bureau_credit_days_enddate_mean,
+       sum(AMT_CREDIT_SUM) AS bureau_amt_credit_sum,
+       sum(AMT_CREDIT_SUM_OVERDUE) AS bureau_amt_credit_sum_overdue,
+       TIMESTAMP '2018-01-01 00:00:00' AS event_timestamp
+FROM bureau
+GROUP BY SK_ID_CURR
+"""
+
+# Ties among an applicant's rows (all stamped alike) go to the greatest values, NULLs lowest.
+TRAINING_SET_SQL = """
+WITH app AS (
+  SELECT SK_ID_CURR, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY, DAYS_BIRTH, DAYS_EMPLOYED FROM application_train
+  UNION ALL
+  SELECT SK_ID_CURR, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY, DAYS_BIRTH, DAYS_EMPLOYED FROM application_test
+), app1 AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY SK_ID_CURR ORDER BY
+      AMT_INCOME_TOTAL DESC NULLS LAST, AMT_CREDIT DESC NULLS LAST, AMT_ANNUITY DESC NULLS LAST,
+      DAYS_BIRTH DESC NULLS LAST, DAYS_EMPLOYED DESC NULLS LAST) AS rn
+    FROM app WHERE SK_ID_CURR IS NOT NULL) WHERE rn = 1
+), bur AS (
+  SELECT SK_ID_CURR, count(SK_ID_BUREAU) AS c, count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') AS a,
+         avg(DAYS_CREDIT_ENDDATE) AS m, sum(AMT_CREDIT_SUM) AS s, sum(AMT_CREDIT_SUM_OVERDUE) AS o
+  FROM bureau GROUP BY SK_ID_CURR
+), spine AS (SELECT SK_ID_CURR FROM application_train)
+SELECT s.SK_ID_CURR,
+       CAST(coalesce(CAST(a.AMT_INCOME_TOTAL AS FLOAT), 0) AS FLOAT) AS AMT_INCOME_TOTAL,
+       CAST(coalesce(CAST(a.AMT_CREDIT AS FLOAT), 0) AS FLOAT) AS AMT_CREDIT,
+       CAST(coalesce(CAST(a.AMT_ANNUITY AS FLOAT), 0) AS FLOAT) AS AMT_ANNUITY,
+       coalesce(a.DAYS_BIRTH, 0) AS DAYS_BIRTH,
+       coalesce(a.DAYS_EMPLOYED, 0) AS DAYS_EMPLOYED,
+       CAST(coalesce(b.c, 0) AS BIGINT) AS bureau_credit_count,
+       CAST(coalesce(b.a, 0) AS BIGINT) AS bureau_credit_active_count,
+       CAST(coalesce(CAST(b.m AS FLOAT), 0) AS FLOAT) AS bureau_credit_days_enddate_mean,
+       CAST(coalesce(CAST(b.s AS FLOAT), 0) AS FLOAT) AS bureau_amt_credit_sum,
+       CAST(coalesce(CAST(b.o AS FLOAT), 0) AS FLOAT) AS bureau_amt_credit_sum_overdue,
+       coalesce(l.TARGET, 0) AS TARGET
+FROM spine s
+LEFT JOIN app1 a ON a.SK_ID_CURR = s.SK_ID_CURR
+LEFT JOIN bur b ON b.SK_ID_CURR = s.SK_ID_CURR
+JOIN (SELECT SK_ID_CURR, TARGET FROM application_train) l ON l.SK_ID_CURR = s.SK_ID_CURR
+"""
+
+POINT_IN_TIME_JOIN_SQL = """
+WITH f AS (
+  SELECT SK_ID_CURR, updated_at, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY, DAYS_BIRTH, DAYS_EMPLOYED
+  FROM application_train
+  UNION ALL
+  SELECT SK_ID_CURR, updated_at, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY, DAYS_BIRTH, DAYS_EMPLOYED
+  FROM application_test
+)
+SELECT b.SK_ID_CURR, b.SK_ID_BUREAU, b.reported_at AT TIME ZONE 'UTC' AS reported_at,
+       f.AMT_INCOME_TOTAL, f.AMT_CREDIT, f.AMT_ANNUITY, f.DAYS_BIRTH, f.DAYS_EMPLOYED,
+       f.updated_at IS NOT NULL AS matched
+FROM bureau b ASOF LEFT JOIN f ON b.SK_ID_CURR = f.SK_ID_CURR AND b.reported_at >= f.updated_at
+"""
+
+POINT_IN_TIME_TRAINING_SET_SQL = """
+WITH spine AS (
+  SELECT *, row_number() OVER () AS rid FROM application_train WHERE TARGET IS NOT NULL
+)
+SELECT s.SK_ID_CURR, any_value(s.updated_at) AT TIME ZONE 'UTC' AS updated_at,
+       any_value(s.AMT_INCOME_TOTAL) AS AMT_INCOME_TOTAL, any_value(s.AMT_CREDIT) AS AMT_CREDIT,
+       any_value(s.AMT_ANNUITY) AS AMT_ANNUITY, any_value(s.DAYS_BIRTH) AS DAYS_BIRTH,
+       any_value(s.DAYS_EMPLOYED) AS DAYS_EMPLOYED,
+       CASE WHEN count(b.SK_ID_CURR) > 0 THEN count(b.SK_ID_BUREAU) END AS bureau_credit_count,
+       CASE WHEN count(b.SK_ID_CURR) > 0 THEN CAST(count(*) FILTER (WHERE b.CREDIT_ACTIVE = 'Active') AS BIGINT) END
+         AS bureau_credit_active_count,
+       avg(b.DAYS_CREDIT_ENDDATE) AS bureau_credit_days_enddate_mean,
+       sum(b.AMT_CREDIT_SUM) AS bureau_amt_credit_sum,
+       sum(b.AMT_CREDIT_SUM_OVERDUE) AS bureau_amt_credit_sum_overdue,
+       any_value(s.TARGET) AS TARGET
+FROM spine s
+LEFT JOIN bureau b ON b.SK_ID_CURR = s.SK_ID_CURR AND b.reported_at <= s.updated_at
+GROUP BY s.rid, s.SK_ID_CURR
+"""
+
+ONLINE_SNAPSHOT_SQL = """
+WITH f AS (
+  SELECT SK_ID_CURR, updated_at, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY, DAYS_BIRTH, DAYS_EMPLOYED
+  FROM application_train
+  UNION ALL
+  SELECT SK_ID_CURR, updated_at, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY, DAYS_BIRTH, DAYS_EMPLOYED
+  FROM application_test
+)
+SELECT SK_ID_CURR, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY, DAYS_BIRTH, DAYS_EMPLOYED,
+       updated_at AT TIME ZONE 'UTC' AS updated_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY SK_ID_CURR ORDER BY updated_at DESC,
+    AMT_INCOME_TOTAL DESC NULLS LAST, AMT_CREDIT DESC NULLS LAST, AMT_ANNUITY DESC NULLS LAST,
+    DAYS_BIRTH DESC NULLS LAST, DAYS_EMPLOYED DESC NULLS LAST) AS rn
+  FROM f WHERE SK_ID_CURR IS NOT NULL AND updated_at <= TIMESTAMPTZ '2018-01-01 00:00:00+00'
+) WHERE rn = 1
+"""
+
+ONLINE_LOOKUP_SQL = """
+WITH snap AS (""" + ONLINE_SNAPSHOT_SQL + """)
+SELECT r.request_id, r.SK_ID_CURR, s.AMT_INCOME_TOTAL, s.AMT_CREDIT, s.AMT_ANNUITY, s.DAYS_BIRTH,
+       s.DAYS_EMPLOYED, s.updated_at, s.SK_ID_CURR IS NOT NULL AS found
+FROM prediction_requests r LEFT JOIN snap s ON s.SK_ID_CURR = r.SK_ID_CURR
+"""
+
+FEATURE_SNAPSHOT_AS_OF_SQL = """
+SELECT CAST(2 AS BIGINT) AS snapshot_id, SK_ID_CURR,
+       count(SK_ID_BUREAU) AS bureau_credit_count,
+       CAST(count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') AS BIGINT) AS bureau_credit_active_count,
+       avg(DAYS_CREDIT_ENDDATE) AS bureau_credit_days_enddate_mean,
+       sum(AMT_CREDIT_SUM) AS bureau_amt_credit_sum,
+       sum(AMT_CREDIT_SUM_OVERDUE) AS bureau_amt_credit_sum_overdue
+FROM bureau WHERE reported_at < TIMESTAMPTZ '2017-07-01 00:00:00+00'
+GROUP BY SK_ID_CURR
+"""
+
+APPLICATION_HISTORY_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM (
+    SELECT SK_ID_CURR, TARGET, NAME_CONTRACT_TYPE, CODE_GENDER, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY,
+           AMT_GOODS_PRICE, DAYS_BIRTH, DAYS_EMPLOYED, NAME_INCOME_TYPE, ORGANIZATION_TYPE, updated_at
+    FROM application_train
+    UNION ALL
+    SELECT SK_ID_CURR, NULL, NAME_CONTRACT_TYPE, CODE_GENDER, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY,
+           AMT_GOODS_PRICE, DAYS_BIRTH, DAYS_EMPLOYED, NAME_INCOME_TYPE, ORGANIZATION_TYPE, updated_at
+    FROM application_test)
+), times AS (
+  SELECT SK_ID_CURR, updated_at, lead(updated_at) OVER (PARTITION BY SK_ID_CURR ORDER BY updated_at) AS valid_to
+  FROM (SELECT DISTINCT SK_ID_CURR, updated_at FROM rows)
+)
+SELECT r.SK_ID_CURR, r.AMT_INCOME_TOTAL, r.AMT_CREDIT, r.AMT_ANNUITY, r.DAYS_BIRTH, r.DAYS_EMPLOYED,
+       r.updated_at AT TIME ZONE 'UTC' AS valid_from, t.valid_to AT TIME ZONE 'UTC' AS valid_to,
+       t.valid_to IS NULL AS is_current
+FROM rows r JOIN times t ON t.SK_ID_CURR IS NOT DISTINCT FROM r.SK_ID_CURR AND t.updated_at = r.updated_at
+"""

@@ -124,3 +124,105 @@ def endpoint_latency_quantiles(spark: SparkSession, source_dir: str, accuracy: i
     return log.groupBy("handler").agg(F.count(F.lit(1)).alias("requests"), q.alias("__q")).select(
         "handler", "requests", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95"), F.col("__q")[2].alias("p99")
     )
+
+
+# --- reference SQL (DuckDB, input tables as views; timestamps as naive UTC) --------------
+
+def _dedup_sql(metrics: str, series: str) -> str:
+    return (
+        f"SELECT {series}, ts, max(value) AS value FROM metric_samples "
+        f"WHERE metric IN ({metrics}) GROUP BY {series}, ts"
+    )
+
+
+def _rate_sql(metric: str) -> str:
+    return f"""
+WITH s AS ({_dedup_sql(f"'{metric}'", "instance")}),
+d AS (
+  SELECT instance, ts, epoch_us(ts) AS us,
+         CASE WHEN lag(value) OVER w IS NULL THEN NULL
+              WHEN value < lag(value) OVER w THEN value ELSE value - lag(value) OVER w END AS delta
+  FROM s WINDOW w AS (PARTITION BY instance ORDER BY ts)
+)
+SELECT a.instance, a.ts AT TIME ZONE 'UTC' AS ts,
+       CASE WHEN count(*) >= 2 THEN
+         (coalesce(sum(b.delta), 0) - coalesce(arg_min_null(b.delta, b.us), 0)) / ((a.us - min(b.us)) / 1e6) / 1000.0
+       END AS rate_ms_per_s
+FROM d a JOIN d b ON b.instance = a.instance AND b.us > a.us - 30000000 AND b.us <= a.us
+GROUP BY a.instance, a.ts, a.us
+"""
+
+
+QUEUE_TIME_RATE_SQL = _rate_sql(QUEUE_US)
+COMPUTE_TIME_RATE_SQL = _rate_sql(COMPUTE_US)
+
+CUMULATIVE_REQUESTS_SQL = f"""
+WITH s AS ({_dedup_sql(f"'{SUCCESS}', '{FAILURE}'", "metric, instance")})
+SELECT instance, time_bucket(INTERVAL 1 minute, ts AT TIME ZONE 'UTC') AS minute_start,
+       arg_max_null(value, ts) FILTER (WHERE metric = '{SUCCESS}') AS success,
+       arg_max_null(value, ts) FILTER (WHERE metric = '{FAILURE}') AS failure
+FROM s GROUP BY 1, 2
+"""
+
+LOAD_RATIO_HISTOGRAM_SQL = f"""
+WITH s AS ({_dedup_sql(f"'{LOAD_RATIO}'", "instance, le")}),
+d AS (
+  SELECT instance, le, ts, epoch_us(ts) AS us,
+         CASE WHEN lag(value) OVER w IS NULL THEN NULL
+              WHEN value < lag(value) OVER w THEN value ELSE value - lag(value) OVER w END AS delta
+  FROM s WINDOW w AS (PARTITION BY instance, le ORDER BY ts)
+),
+f AS (
+  SELECT instance, le, CAST(ceil(us / 60000000.0) AS BIGINT) * 60000000 AS end_us,
+         count(*) AS n, sum(delta) AS sd, arg_min_null(delta, us) AS fd, min(us) AS t0, max(us) AS t1
+  FROM d GROUP BY 1, 2, 3
+)
+SELECT make_timestamp(end_us) AS minute_end, le,
+       sum((coalesce(sd, 0) - coalesce(fd, 0)) / ((t1 - t0) / 1e6) * 60) AS increase
+FROM f WHERE n >= 2 GROUP BY end_us, le
+"""
+
+FAILURE_RATIO_HOURLY_SQL = f"""
+WITH s AS ({_dedup_sql(f"'{SUCCESS}', '{FAILURE}'", "metric, instance")}),
+d AS (
+  SELECT metric, ts,
+         CASE WHEN lag(value) OVER w IS NULL THEN NULL
+              WHEN value < lag(value) OVER w THEN value ELSE value - lag(value) OVER w END AS delta
+  FROM s WINDOW w AS (PARTITION BY metric, instance ORDER BY ts)
+),
+h AS (
+  SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour_start,
+         coalesce(sum(delta) FILTER (WHERE metric = '{SUCCESS}'), 0) AS successes,
+         coalesce(sum(delta) FILTER (WHERE metric = '{FAILURE}'), 0) AS failures
+  FROM d WHERE delta IS NOT NULL GROUP BY 1
+)
+SELECT hour_start, successes, failures,
+       CASE WHEN successes + failures <> 0 THEN failures / (successes + failures) END AS failure_ratio
+FROM h
+"""
+
+COUNTER_RESETS_SQL = """
+WITH s AS (SELECT metric, instance, le, ts, max(value) AS value FROM metric_samples GROUP BY ALL),
+d AS (SELECT *, lag(value) OVER (PARTITION BY metric, instance, le ORDER BY ts) AS prev FROM s)
+SELECT metric, instance, le, count(*) AS samples, count(*) FILTER (WHERE value < prev) AS resets,
+       min(ts) AT TIME ZONE 'UTC' AS first_ts, max(ts) AT TIME ZONE 'UTC' AS last_ts
+FROM d GROUP BY metric, instance, le
+"""
+
+SCRAPE_GAPS_SQL = f"""
+WITH t AS (SELECT DISTINCT instance, ts FROM metric_samples WHERE metric = '{SUCCESS}'),
+g AS (SELECT instance, ts, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY instance ORDER BY ts)) / 1e6 AS gap
+      FROM t)
+SELECT instance, count(*) AS samples, count(*) FILTER (WHERE gap > 20) AS gaps_over_20s, max(gap) AS max_gap_s,
+       min(ts) AT TIME ZONE 'UTC' AS first_ts, max(ts) AT TIME ZONE 'UTC' AS last_ts
+FROM g GROUP BY instance
+"""
+
+ENDPOINT_REQUEST_METRICS_SQL = """
+SELECT time_bucket(INTERVAL 5 minute, ts AT TIME ZONE 'UTC') AS window_start, handler, status,
+       count(*) AS requests, sum(duration_s) AS duration_sum_s,
+       count(*) FILTER (WHERE duration_s <= 0.1) AS le_0_1,
+       count(*) FILTER (WHERE duration_s <= 0.5) AS le_0_5,
+       count(*) FILTER (WHERE duration_s <= 1.0) AS le_1
+FROM api_access_log GROUP BY 1, 2, 3
+"""

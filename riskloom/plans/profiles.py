@@ -121,3 +121,80 @@ def bureau_rereported_credits(spark: SparkSession, source_dir: str) -> DataFrame
         "SK_ID_BUREAU", KEY, "reports", "first_status", "latest_status",
         (~norm_first.eqNullSafe(norm_last)).alias("status_changed"),
     )
+
+
+# --- reference SQL (DuckDB, input tables as views; timestamps as naive UTC) --------------
+
+_TRAIN_COLUMNS = [
+    ("SK_ID_CURR", "num"), ("TARGET", "num"), ("NAME_CONTRACT_TYPE", "str"), ("CODE_GENDER", "str"),
+    ("AMT_INCOME_TOTAL", "num"), ("AMT_CREDIT", "num"), ("AMT_ANNUITY", "num"), ("AMT_GOODS_PRICE", "num"),
+    ("DAYS_BIRTH", "num"), ("DAYS_EMPLOYED", "sentinel"), ("NAME_INCOME_TYPE", "str"), ("ORGANIZATION_TYPE", "str"),
+    ("updated_at", "num"),
+]
+
+
+def _profile_sql(table: str, columns) -> str:
+    parts = []
+    for name, kind in columns:
+        special = {
+            "num": "0",
+            "sentinel": f"count(*) FILTER (WHERE {name} = {DAYS_EMPLOYED_SENTINEL})",
+            "str": f"count(*) FILTER (WHERE {name} IS NOT NULL AND ({name} = '' OR trim({name}) <> {name}))",
+        }[kind]
+        parts.append(
+            f"SELECT '{table}' AS source, '{name}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {name} IS NULL) AS nulls, CAST({special} AS BIGINT) AS special, "
+            f"count(*) FILTER (WHERE {name} IS NULL) / count(*) AS null_rate FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+APPLICATION_MISSING_RATES_SQL = (
+    _profile_sql("application_train", _TRAIN_COLUMNS)
+    + "\nUNION ALL\n"
+    + _profile_sql("application_test", [c for c in _TRAIN_COLUMNS if c[0] != "TARGET"])
+)
+
+CREDIT_STATUS_PROFILE_SQL = """
+SELECT CREDIT_ACTIVE AS raw_status, lower(trim(CREDIT_ACTIVE)) AS normalized, count(*) AS rows,
+       coalesce(CREDIT_ACTIVE = 'Active', false) AS counts_as_active
+FROM bureau GROUP BY CREDIT_ACTIVE
+"""
+
+ORPHAN_BUREAU_CREDITS_SQL = """
+SELECT SK_ID_CURR, count(*) AS rows, count(DISTINCT SK_ID_BUREAU) AS credits,
+       max(reported_at) AT TIME ZONE 'UTC' AS last_reported_at
+FROM bureau
+WHERE SK_ID_CURR IS NOT NULL
+  AND SK_ID_CURR NOT IN (SELECT SK_ID_CURR FROM application_train WHERE SK_ID_CURR IS NOT NULL
+                         UNION SELECT SK_ID_CURR FROM application_test WHERE SK_ID_CURR IS NOT NULL)
+GROUP BY SK_ID_CURR
+"""
+
+APPLICATION_REVISION_AUDIT_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM (
+    SELECT SK_ID_CURR, TARGET, NAME_CONTRACT_TYPE, CODE_GENDER, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY,
+           AMT_GOODS_PRICE, DAYS_BIRTH, DAYS_EMPLOYED, NAME_INCOME_TYPE, ORGANIZATION_TYPE, updated_at,
+           'train' AS source
+    FROM application_train
+    UNION ALL
+    SELECT SK_ID_CURR, NULL, NAME_CONTRACT_TYPE, CODE_GENDER, AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY,
+           AMT_GOODS_PRICE, DAYS_BIRTH, DAYS_EMPLOYED, NAME_INCOME_TYPE, ORGANIZATION_TYPE, updated_at, 'test'
+    FROM application_test)
+)
+SELECT SK_ID_CURR, max(source) AS source, count(*) AS revisions,
+       min(updated_at) AT TIME ZONE 'UTC' AS first_updated_at, max(updated_at) AT TIME ZONE 'UTC' AS last_updated_at,
+       count(*) FILTER (WHERE updated_at > TIMESTAMPTZ '2018-01-01 00:00:00+00') AS after_cutoff,
+       arg_min_null(AMT_INCOME_TOTAL, updated_at) AS first_income, arg_max_null(AMT_INCOME_TOTAL, updated_at) AS last_income
+FROM rows GROUP BY SK_ID_CURR HAVING count(*) >= 2
+"""
+
+BUREAU_REREPORTED_CREDITS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM bureau WHERE SK_ID_BUREAU IS NOT NULL)
+SELECT SK_ID_BUREAU, arg_max(SK_ID_CURR, reported_at) AS SK_ID_CURR, count(*) AS reports,
+       arg_min_null(CREDIT_ACTIVE, reported_at) AS first_status, arg_max_null(CREDIT_ACTIVE, reported_at) AS latest_status,
+       lower(trim(arg_min_null(CREDIT_ACTIVE, reported_at))) IS DISTINCT FROM lower(trim(arg_max_null(CREDIT_ACTIVE, reported_at)))
+         AS status_changed
+FROM rows GROUP BY SK_ID_BUREAU HAVING count(*) >= 2
+"""
