@@ -149,3 +149,110 @@ def prediction_quantiles_approx(spark: SparkSession, source_dir: str, accuracy:
     return flat.groupBy(utc_date(F.col("event_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("entries"), q.alias("__q")
     ).select("day", "entries", F.col("__q")[0].alias("p10"), F.col("__q")[1].alias("p50"), F.col("__q")[2].alias("p90"))
+
+
+# --- reference SQL (DuckDB, input tables as views; timestamps as naive UTC) --------------
+
+_FEATURE_NAMES = ", ".join(f"'{f}'" for f in MODEL_FEATURES)
+
+LOG_DECODE_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_id) msg_id, queued_at, body FROM log_messages),
+p AS (
+  SELECT msg_id, queued_at, body, json_valid(body) AS ok_json,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS kind
+  FROM m
+)
+SELECT msg_id,
+  CASE WHEN NOT ok_json THEN 'unparseable'
+       WHEN kind <> 'ARRAY' THEN 'not_array'
+       WHEN json_array_length(body) > 0 AND NOT list_bool_and(list_transform(
+              CAST(json_extract(body, '$[*]') AS JSON[]),
+              lambda e: json_type(e) = 'OBJECT' AND coalesce(json_type(e, '$.inputs') = 'OBJECT', false)
+                   AND json_exists(e, '$.timestamp') AND json_exists(e, '$.prediction_prob')
+                   AND json_exists(e, '$.model_name')))
+         THEN 'bad_entry'
+       ELSE 'ok' END AS status,
+  CAST(CASE WHEN ok_json AND kind = 'ARRAY' THEN json_array_length(body) END AS INTEGER) AS entries
+FROM p
+"""
+
+_OK_ENTRIES = """
+WITH d AS (""" + LOG_DECODE_SQL + """),
+m AS (SELECT DISTINCT ON (msg_id) msg_id, queued_at, body FROM log_messages),
+ok AS (SELECT m.* FROM m JOIN d USING (msg_id) WHERE d.status = 'ok' AND d.entries > 0),
+e AS (
+  SELECT msg_id, queued_at, CAST(i - 1 AS INTEGER) AS position,
+         CAST(json_extract(body, '$[*]') AS JSON[])[i] AS e
+  FROM ok, range(1, CAST(json_array_length(body) AS BIGINT) + 1) t(i)
+)
+"""
+
+
+def _feature_cols(prefix: str = "e") -> str:
+    return ", ".join(
+        f"TRY_CAST(json_extract_string({prefix}, '$.inputs.\"{f}\"') AS DOUBLE) AS {f}" for f in MODEL_FEATURES
+    )
+
+
+LOG_FLATTEN_SQL = _OK_ENTRIES + f"""
+SELECT msg_id, position, {_feature_cols()},
+       TRY_CAST(json_extract_string(e, '$.prediction_prob') AS DOUBLE) AS prediction_prob,
+       json_extract_string(e, '$.model_name') AS model_name,
+       CAST(json_extract_string(e, '$.timestamp') AS TIMESTAMP) AS event_time
+FROM e
+"""
+
+INGEST_PREDICTION_LOGS_SQL = _OK_ENTRIES + f"""
+SELECT msg_id, position, {_feature_cols()},
+       TRY_CAST(json_extract_string(e, '$.prediction_prob') AS DOUBLE) AS prediction_prob,
+       json_extract_string(e, '$.timestamp') AS timestamp,
+       json_extract_string(e, '$.model_name') AS model_name,
+       strftime(queued_at AT TIME ZONE 'UTC', '%Y') AS year,
+       strftime(queued_at AT TIME ZONE 'UTC', '%m') AS month,
+       strftime(queued_at AT TIME ZONE 'UTC', '%d') AS day
+FROM e
+"""
+
+LOG_DATE_PARTITIONS_SQL = """
+WITH d AS (""" + LOG_DECODE_SQL + """),
+m AS (SELECT DISTINCT ON (msg_id) msg_id, queued_at FROM log_messages)
+SELECT m.msg_id, m.queued_at AT TIME ZONE 'UTC' AS queued_at,
+       strftime(m.queued_at AT TIME ZONE 'UTC', '%Y') AS year,
+       strftime(m.queued_at AT TIME ZONE 'UTC', '%m') AS month,
+       strftime(m.queued_at AT TIME ZONE 'UTC', '%d') AS day,
+       strftime(m.queued_at AT TIME ZONE 'UTC', 'year=%Y/month=%m/day=%d') AS path
+FROM m JOIN d USING (msg_id) WHERE d.status = 'ok'
+"""
+
+PREDICTION_LOG_SINK_SQL = """
+WITH r AS (""" + INGEST_PREDICTION_LOGS_SQL + """)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(day AS INTEGER) AS day,
+       count(*) AS rows
+FROM r GROUP BY ALL
+"""
+
+LOG_REDELIVERY_REPORT_SQL = """
+SELECT msg_id, count(*) AS copies, max(queued_at) AT TIME ZONE 'UTC' AS queued_at
+FROM log_messages GROUP BY msg_id HAVING count(*) > 1
+"""
+
+LATE_LOG_ARRIVALS_SQL = _OK_ENTRIES + """
+, t AS (
+  SELECT msg_id, any_value(queued_at) AS queued_at,
+         CAST(any_value(json_extract_string(e, '$.timestamp')) AS TIMESTAMP) AS event_time
+  FROM e WHERE position = 0 GROUP BY msg_id
+)
+SELECT msg_id, event_time, queued_at AT TIME ZONE 'UTC' AS queued_at,
+       (epoch_us(queued_at AT TIME ZONE 'UTC') - epoch_us(event_time)) / 1e6 AS lag_seconds,
+       CAST(event_time AS DATE) <> CAST(queued_at AT TIME ZONE 'UTC' AS DATE) AS crosses_day
+FROM t WHERE (epoch_us(queued_at AT TIME ZONE 'UTC') - epoch_us(event_time)) / 1e6 > 600
+"""
+
+DAILY_PREDICTION_SUMMARY_SQL = """
+WITH f AS (""" + LOG_FLATTEN_SQL + """)
+SELECT CAST(event_time AS DATE) AS day, model_name, count(*) AS entries, count(DISTINCT msg_id) AS messages,
+       count(*) FILTER (WHERE prediction_prob IS NULL) AS null_probs, avg(prediction_prob) AS mean_prob,
+       avg(CASE WHEN prediction_prob IS NULL THEN NULL WHEN prediction_prob >= 0.5 THEN 1.0 ELSE 0.0 END)
+         AS high_risk_share
+FROM f GROUP BY 1, 2
+"""

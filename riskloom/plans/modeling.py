@@ -28,6 +28,7 @@ from riskloom.operators.ranking import (
     with_bucket,
 )
 from riskloom.operators.split import stratified_split as split_rows
+from riskloom.plans.features import TRAINING_SET_SQL as _TRAINING_SET_SQL
 from riskloom.plans.features import build_training_set
 from riskloom.plans.logs import log_flatten
 from riskloom.plans.recipe import KEY, LABEL, MODEL_FEATURES, MODEL_NAME
@@ -306,3 +307,145 @@ def feature_drift_psi(spark: SparkSession, source_dir: str) -> DataFrame:
     serving = log_flatten(spark, source_dir).withColumn("day", utc_date(F.col("event_time")))
     return population_stability(reference, serving, MODEL_FEATURES, "day").select("day", "feature", "psi", "serving_rows")
 
+
+
+# --- reference SQL (DuckDB, input tables as views; timestamps as naive UTC) --------------
+
+
+_X = "[" + ", ".join(f"CAST(CAST({f} AS FLOAT) AS DOUBLE)" for f in MODEL_FEATURES) + "]"
+
+
+def network_sql(rows_sql: str, version_filter: str, x_expr: str = _X) -> str:
+    """Rows of ``rows_sql`` with ``version``, ``logit`` and ``probability`` of each matching registry version."""
+    return f"""
+WITH rows AS ({rows_sql}),
+m AS (SELECT DISTINCT ON (model_name, version) * FROM model_registry
+      WHERE model_name = '{MODEL_NAME}' AND ({version_filter})),
+z AS (
+  SELECT rows.*, m.version, m.w1, m.b1, m.w2, m.b2, m.w3, m.b3,
+         list_transform(range(10), lambda i: ({x_expr}[i + 1] - m.scaler_mean[i + 1]) / m.scaler_scale[i + 1]) AS z
+  FROM rows, m
+),
+h1 AS (
+  SELECT * EXCLUDE (z, w1, b1),
+         list_transform(range(128), lambda j:
+           greatest(list_dot_product(list_slice(w1, j * 10 + 1, j * 10 + 10), z) + b1[j + 1], 0.0)) AS h1
+  FROM z
+),
+h2 AS (
+  SELECT * EXCLUDE (h1, w2, b2),
+         list_transform(range(64), lambda j:
+           greatest(list_dot_product(list_slice(w2, j * 128 + 1, j * 128 + 128), h1) + b2[j + 1], 0.0)) AS h2
+  FROM h1
+),
+scored AS (
+  SELECT * EXCLUDE (h2, w3, b3), list_dot_product(h2, w3) + b3[1] AS logit FROM h2
+)
+SELECT * EXCLUDE (logit), logit, 1.0 / (1.0 + exp(-logit)) AS probability FROM scored
+"""
+
+
+_PROD_VERSION = """version = (
+  SELECT arg_max(version, (assigned_at, version)) FROM model_aliases
+  WHERE model_name = 'credit_default_mlp' AND alias = 'prod')"""
+
+SCALER_FIT_SQL = "WITH t AS (" + _TRAINING_SET_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT {i} AS position, '{f}' AS feature, avg(CAST({f} AS DOUBLE)) AS mean, "
+    f"CASE WHEN stddev_pop(CAST({f} AS DOUBLE)) = 0 THEN 1.0 ELSE stddev_pop(CAST({f} AS DOUBLE)) END AS scale FROM t"
+    for i, f in enumerate(MODEL_FEATURES)
+)
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH t AS ({_TRAINING_SET_SQL}),
+m AS (SELECT DISTINCT ON (version) * FROM model_registry WHERE model_name = '{MODEL_NAME}' AND version = 2)
+SELECT t.SK_ID_CURR, t.TARGET,
+       list_transform(range(10), lambda i: ({_X}[i + 1] - m.scaler_mean[i + 1]) / m.scaler_scale[i + 1]) AS z
+FROM t, m
+"""
+
+MLP_LOGITS_SQL = (
+    "SELECT SK_ID_CURR, TARGET, logit, probability FROM ("
+    + network_sql(_TRAINING_SET_SQL, "version = 3")
+    + ")"
+)
+
+_PROD_SCORED = network_sql(_TRAINING_SET_SQL, _PROD_VERSION)
+
+EVALUATE_MODEL_VERSIONS_SQL = f"""
+WITH s AS ({network_sql(_TRAINING_SET_SQL, "true")}),
+r AS (
+  SELECT version, TARGET, logit, probability,
+         rank() OVER (PARTITION BY version ORDER BY probability)
+           + (count(*) OVER (PARTITION BY version, probability) - 1) / 2.0 AS mid_rank
+  FROM s
+),
+a AS (
+  SELECT version, count(*) AS rows, count(*) FILTER (WHERE TARGET = 1) AS positives,
+         count(*) FILTER (WHERE TARGET <> 1) AS negatives,
+         sum(mid_rank) FILTER (WHERE TARGET = 1) AS rank_sum,
+         avg(greatest(logit, 0) - logit * TARGET + ln(1 + exp(-abs(logit)))) AS log_loss
+  FROM r GROUP BY version
+)
+SELECT version, rows, positives,
+       CASE WHEN positives > 0 AND negatives > 0
+            THEN (rank_sum - positives * (positives + 1) / 2.0) / (positives * negatives) END AS auc,
+       log_loss
+FROM a
+"""
+
+CALIBRATION_BY_BIN_SQL = f"""
+WITH s AS ({_PROD_SCORED})
+SELECT CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, count(*) AS rows,
+       avg(probability) AS mean_probability, avg(CASE WHEN TARGET = 1 THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM s GROUP BY 1
+"""
+
+SCORE_DECILE_LIFT_SQL = f"""
+WITH s AS ({_PROD_SCORED}),
+p AS (
+  SELECT probability, TARGET, row_number() OVER (ORDER BY probability DESC, TARGET) AS i, count(*) OVER () AS n
+  FROM s
+),
+d AS (
+  SELECT CAST(floor(10 * (i - 1) / n) + 1 AS INTEGER) AS decile, count(*) AS rows,
+         count(*) FILTER (WHERE TARGET = 1) AS positives, avg(probability) AS mean_probability
+  FROM p GROUP BY 1
+),
+o AS (SELECT avg(CASE WHEN TARGET = 1 THEN 1.0 ELSE 0.0 END) AS rate FROM s)
+SELECT decile, rows, positives, mean_probability, positives / rows AS positive_rate,
+       CASE WHEN o.rate > 0 THEN (positives / rows) / o.rate END AS lift
+FROM d, o
+"""
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH t AS ({_TRAINING_SET_SQL}),
+c AS (SELECT TARGET, count(*) AS n FROM t GROUP BY TARGET),
+q AS (
+  SELECT TARGET, n, CAST(floor(round(0.2 * n, 9)) AS BIGINT) AS base,
+         round(0.2 * n, 9) - floor(round(0.2 * n, 9)) AS frac,
+         CAST(ceil(round(0.2 * sum(n) OVER (), 9)) AS BIGINT) - sum(CAST(floor(round(0.2 * n, 9)) AS BIGINT)) OVER ()
+           AS rest
+  FROM c
+),
+v AS (
+  SELECT TARGET, n, base + CASE WHEN row_number() OVER (ORDER BY frac DESC, TARGET) <= rest THEN 1 ELSE 0 END AS val
+  FROM q
+)
+SELECT * FROM (
+  SELECT 'validation' AS split, TARGET, val AS rows FROM v
+  UNION ALL
+  SELECT 'train', TARGET, n - val FROM v
+) WHERE rows > 0
+"""
+
+RESOLVE_MODEL_ALIAS_SQL = """
+WITH a AS (
+  SELECT model_name, alias, arg_max(version, (assigned_at, version)) AS version,
+         max(assigned_at) AS assigned_at
+  FROM model_aliases GROUP BY model_name, alias
+),
+r AS (SELECT DISTINCT ON (model_name, version) model_name, version, created_at, run_id FROM model_registry)
+SELECT a.model_name, a.alias, a.version, a.assigned_at AT TIME ZONE 'UTC' AS assigned_at,
+       r.created_at AT TIME ZONE 'UTC' AS created_at, r.run_id, r.version IS NOT NULL AS registered
+FROM a LEFT JOIN r ON r.model_name = a.model_name AND r.version = a.version
+"""

@@ -34,7 +34,7 @@ def _norm_value(v):
             v = v.tz_convert("UTC").tz_localize(None)
         return ("ts", int(v.value // 1000))
     if hasattr(v, "isoformat") and hasattr(v, "year") and not hasattr(v, "hour"):
-        return ("date", v.isoformat())
+        return ("ts", int(pd.Timestamp(v).value // 1000))
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
