@@ -10,17 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.time import utc_date
+from riskloom.functions.time import utc, utc_date
 from riskloom.model.network import Network, logit, sigmoid
 from riskloom.operators.features import fill_missing
 from riskloom.operators.latest import latest_per_key
 from riskloom.operators.logs import encode_message
 from riskloom.operators.requests import check_requests, item_rows, request_outcomes
-from riskloom.plans.features import bureau_rollup, online_store
-from riskloom.plans.features import application_feature_rows
-from riskloom.plans.modeling import PROD, SHADOW, aliased_network
+from riskloom.plans.features import BUREAU_FEATURES_SQL as BUREAU_FEATURES_SQL_REF
+from riskloom.plans.features import ONLINE_SNAPSHOT_SQL as ONLINE_SNAPSHOT_SQL_REF
+from riskloom.plans.features import application_feature_rows, bureau_rollup, online_store
+from riskloom.plans.modeling import PROD, SHADOW, aliased_network, network_sql
 from riskloom.plans.recipe import APPLICATION_FEATURES, AS_OF, BUREAU_FEATURES, KEY, MODEL_FEATURES, MODEL_NAME
-from riskloom.functions.time import utc
 from riskloom.sources import snapshots, storage
 from riskloom.sources.tables import read_table
 
@@ -186,3 +186,114 @@ def score_requests_from_online_features(spark: SparkSession, source_dir: str) ->
     feats = fill_missing(apps.join(bureau, KEY, "left"), MODEL_FEATURES, 0.0)
     per_key = score_features(feats, net).select(KEY, "probability")
     return requests.join(per_key, KEY, "inner").select("request_id", KEY, "probability")
+
+
+# --- reference SQL (DuckDB, input tables as views; timestamps as naive UTC) --------------
+
+_NUMERIC_TEXT_SQL = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+
+
+def _good(f: str) -> str:
+    t = f"json_type(item, '$.\"{f}\"')"
+    return (
+        f"coalesce({t} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') OR "
+        f"({t} = 'VARCHAR' AND regexp_full_match(json_extract_string(item, '$.\"{f}\"'), '{_NUMERIC_TEXT_SQL}')), false)"
+    )
+
+
+def _value(f: str) -> str:
+    return f"TRY_CAST(trim(json_extract_string(item, '$.\"{f}\"')) AS DOUBLE)"
+
+
+REQUEST_VALIDATION_SQL = f"""
+WITH r AS (
+  SELECT request_id, endpoint, body, received_at, json_valid(body) AS ok,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS kind
+  FROM prediction_requests
+),
+b AS (
+  SELECT *, CASE WHEN NOT ok THEN 'unparseable'
+                 WHEN endpoint = '/predict/batch' AND kind <> 'ARRAY' THEN 'wrong_shape'
+                 WHEN endpoint <> '/predict/batch' AND kind <> 'OBJECT' THEN 'wrong_shape' END AS body_reason
+  FROM r
+),
+i AS (
+  SELECT request_id, received_at, CAST(p - 1 AS INTEGER) AS position,
+         CAST(json_extract(body, '$[*]') AS JSON[])[p] AS item
+  FROM b, range(1, CAST(json_array_length(body) AS BIGINT) + 1) t(p)
+  WHERE body_reason IS NULL AND endpoint = '/predict/batch'
+  UNION ALL
+  SELECT request_id, received_at, 0, CAST(body AS JSON) FROM b WHERE body_reason IS NULL AND endpoint <> '/predict/batch'
+),
+c AS (
+  SELECT request_id, received_at, position, json_type(item) = 'OBJECT' AS is_obj,
+         list_sort(list_filter([{", ".join(f"CASE WHEN NOT {_good(f)} THEN '{f}' END" for f in MODEL_FEATURES)}],
+                               lambda x: x IS NOT NULL)) AS bad,
+         [{", ".join(_value(f) for f in MODEL_FEATURES)}] AS vals
+  FROM i
+),
+items AS (
+  SELECT request_id, received_at, position, is_obj AND len(bad) = 0 AS item_valid,
+         CASE WHEN is_obj THEN bad ELSE ['*'] END AS bad_fields,
+         CASE WHEN is_obj AND len(bad) = 0 THEN vals END AS features,
+         CASE WHEN NOT is_obj THEN 'not_object' WHEN len(bad) > 0 THEN 'bad_fields' END AS reason
+  FROM c
+),
+v AS (SELECT request_id, bool_and(item_valid) AS all_ok FROM items GROUP BY request_id)
+SELECT items.request_id, position, item_valid, bad_fields, features, coalesce(v.all_ok, false) AS request_valid, reason
+FROM items JOIN v USING (request_id)
+UNION ALL
+SELECT request_id, NULL, false, NULL, NULL, false, body_reason FROM b WHERE body_reason IS NOT NULL
+"""
+
+_VALID_ITEMS = f"""
+SELECT request_id, position, {", ".join(f"features[{i + 1}] AS {f}" for i, f in enumerate(MODEL_FEATURES))}
+FROM ({REQUEST_VALIDATION_SQL}) WHERE request_valid
+"""
+
+_PROD = """version = (
+  SELECT arg_max(version, (assigned_at, version)) FROM model_aliases
+  WHERE model_name = 'credit_default_mlp' AND alias = '{alias}')"""
+
+SERVE_PREDICTION_REQUESTS_SQL = (
+    "SELECT request_id, position, version AS model_version, probability FROM ("
+    + network_sql(_VALID_ITEMS, _PROD.format(alias="prod")) + ")"
+)
+
+SHADOW_SCORE_COMPARISON_SQL = f"""
+WITH p AS ({network_sql(_VALID_ITEMS, _PROD.format(alias="prod"))}),
+s AS ({network_sql(_VALID_ITEMS, _PROD.format(alias="shadow"))})
+SELECT p.request_id, p.position, p.probability AS prod_probability, s.probability AS shadow_probability,
+       s.probability - p.probability AS diff
+FROM p JOIN s ON s.request_id = p.request_id AND s.position = p.position
+"""
+
+_TEST_FEATURES = f"""
+WITH t AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY SK_ID_CURR ORDER BY updated_at DESC,
+      AMT_INCOME_TOTAL DESC NULLS LAST, AMT_CREDIT DESC NULLS LAST, AMT_ANNUITY DESC NULLS LAST,
+      DAYS_BIRTH DESC NULLS LAST, DAYS_EMPLOYED DESC NULLS LAST) AS rn
+    FROM application_test WHERE SK_ID_CURR IS NOT NULL) WHERE rn = 1
+), b AS ({BUREAU_FEATURES_SQL_REF})
+SELECT t.SK_ID_CURR, {", ".join(f"coalesce(t.{f}, 0) AS {f}" for f in APPLICATION_FEATURES)},
+       {", ".join(f"coalesce(b.{f}, 0) AS {f}" for f in BUREAU_FEATURES)}
+FROM t LEFT JOIN b ON b.SK_ID_CURR = t.SK_ID_CURR
+"""
+
+SCORE_APPLICATION_TEST_SQL = (
+    "SELECT SK_ID_CURR, 'credit_default_mlp' AS model_name, version AS model_version, logit, probability FROM ("
+    + network_sql(_TEST_FEATURES, _PROD.format(alias="prod")) + ")"
+)
+
+_ONLINE_FEATURES = f"""
+WITH s AS ({ONLINE_SNAPSHOT_SQL_REF}), b AS ({BUREAU_FEATURES_SQL_REF})
+SELECT r.request_id, r.SK_ID_CURR,
+       {", ".join(f"coalesce(s.{f}, 0) AS {f}" for f in APPLICATION_FEATURES)},
+       {", ".join(f"coalesce(b.{f}, 0) AS {f}" for f in BUREAU_FEATURES)}
+FROM prediction_requests r JOIN s ON s.SK_ID_CURR = r.SK_ID_CURR LEFT JOIN b ON b.SK_ID_CURR = r.SK_ID_CURR
+"""
+
+SCORE_REQUESTS_FROM_ONLINE_FEATURES_SQL = (
+    "SELECT request_id, SK_ID_CURR, probability FROM ("
+    + network_sql(_ONLINE_FEATURES, _PROD.format(alias="prod")) + ")"
+)
