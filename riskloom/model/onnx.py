@@ -1,0 +1,61 @@
+"""Scoring with an externally supplied ONNX model, in bounded batches.
+
+``predict_batch_udf`` hands each Python worker Arrow batches of at most
+``batch_size`` rows; the ONNX Runtime session is created once per worker and
+reused. Inputs are packed as one float32 tensor ``[B, d]``; the first output is
+returned as float32.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def onnx_scorer(model_path: str, n_inputs: int, batch_size: int = 1024, shipped: bool = False):
+    """A batch UDF running an ONNX model.
+
+    With ``shipped`` the file was distributed with ``SparkContext.addFile`` and is
+    opened from each executor's copy; otherwise ``model_path`` must be readable on
+    every executor.
+    """
+    import os
+
+    from pyspark.ml.functions import predict_batch_udf
+
+    file_name = os.path.basename(model_path)
+
+    def make_predict_fn():
+        import numpy as np
+        from pyspark import SparkFiles
+
+        try:
+            import onnxruntime as ort
+        except ImportError as err:  # the runtime must be installed on executors
+            raise RuntimeError("onnxruntime is required on executors for ONNX scoring") from err
+        local = SparkFiles.get(file_name) if shipped else model_path
+        session = ort.InferenceSession(local, providers=["CPUExecutionProvider"])
+        input_name = session.get_inputs()[0].name
+
+        def predict(inputs):
+            out = session.run(None, {input_name: inputs.astype(np.float32)})[0]
+            return np.asarray(out, dtype=np.float32).reshape(len(inputs), -1)[:, 0]
+
+        return predict
+
+    return predict_batch_udf(make_predict_fn, return_type="float", batch_size=batch_size,
+                             input_tensor_shapes=[[n_inputs]])
+
+
+def onnx_predict(df: DataFrame, model_path: str, input_cols: Sequence[str], output_col: str = "score",
+                 batch_size: int = 1024) -> DataFrame:
+    """Add ``output_col``: the model's first output for the float32 vector of ``input_cols``.
+
+    The model file is shipped to executors with ``SparkContext.addFile``, so it only
+    has to exist where the job is submitted.
+    """
+    df.sparkSession.sparkContext.addFile(model_path)
+    x: Column = F.array(*[F.col(c).cast("float") for c in input_cols])
+    return df.withColumn(output_col, onnx_scorer(model_path, len(input_cols), batch_size, shipped=True)(x))
