@@ -109,11 +109,13 @@ def application_revision_audit(spark: SparkSession, source_dir: str) -> DataFram
 def bureau_rereported_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credits reported more than once, with first and latest status and whether it changed."""
     bureau = read_table(spark, source_dir, "bureau").where(F.col("SK_ID_BUREAU").isNotNull()).distinct()
+    # Reports at the same time are ordered by applicant, then status, so reruns agree.
+    order = F.struct("reported_at", KEY, F.coalesce("CREDIT_ACTIVE", F.lit("")))
     agg = bureau.groupBy("SK_ID_BUREAU").agg(
         F.count(F.lit(1)).alias("reports"),
-        F.max_by(KEY, "reported_at").alias(KEY),
-        F.min_by("CREDIT_ACTIVE", "reported_at").alias("first_status"),
-        F.max_by("CREDIT_ACTIVE", "reported_at").alias("latest_status"),
+        F.max_by(KEY, order).alias(KEY),
+        F.min_by("CREDIT_ACTIVE", order).alias("first_status"),
+        F.max_by("CREDIT_ACTIVE", order).alias("latest_status"),
     )
     norm_first = F.lower(F.trim(F.col("first_status")))
     norm_last = F.lower(F.trim(F.col("latest_status")))
@@ -192,9 +194,12 @@ FROM rows GROUP BY SK_ID_CURR HAVING count(*) >= 2
 
 BUREAU_REREPORTED_CREDITS_SQL = """
 WITH rows AS (SELECT DISTINCT * FROM bureau WHERE SK_ID_BUREAU IS NOT NULL)
-SELECT SK_ID_BUREAU, arg_max(SK_ID_CURR, reported_at) AS SK_ID_CURR, count(*) AS reports,
-       arg_min_null(CREDIT_ACTIVE, reported_at) AS first_status, arg_max_null(CREDIT_ACTIVE, reported_at) AS latest_status,
-       lower(trim(arg_min_null(CREDIT_ACTIVE, reported_at))) IS DISTINCT FROM lower(trim(arg_max_null(CREDIT_ACTIVE, reported_at)))
-         AS status_changed
+SELECT SK_ID_BUREAU, arg_max(SK_ID_CURR, (reported_at, SK_ID_CURR, coalesce(CREDIT_ACTIVE, ''))) AS SK_ID_CURR,
+       count(*) AS reports,
+       arg_min_null(CREDIT_ACTIVE, (reported_at, SK_ID_CURR, coalesce(CREDIT_ACTIVE, ''))) AS first_status,
+       arg_max_null(CREDIT_ACTIVE, (reported_at, SK_ID_CURR, coalesce(CREDIT_ACTIVE, ''))) AS latest_status,
+       lower(trim(arg_min_null(CREDIT_ACTIVE, (reported_at, SK_ID_CURR, coalesce(CREDIT_ACTIVE, '')))))
+         IS DISTINCT FROM
+       lower(trim(arg_max_null(CREDIT_ACTIVE, (reported_at, SK_ID_CURR, coalesce(CREDIT_ACTIVE, ''))))) AS status_changed
 FROM rows GROUP BY SK_ID_BUREAU HAVING count(*) >= 2
 """
