@@ -73,8 +73,7 @@ def build_application_features(spark: SparkSession, source_dir: str) -> DataFram
     Nothing is filtered or deduplicated; revisions and repeats are kept.
     """
     path = application_features_path(spark, source_dir)
-    snapshots.replace_table(application_features_frame(spark, source_dir), path)
-    return spark.read.parquet(path)
+    return snapshots.replace_versioned(application_features_frame(spark, source_dir), path)
 
 
 def bureau_rollup(bureau: DataFrame) -> DataFrame:
@@ -86,8 +85,7 @@ def build_bureau_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the bureau feature table: one row per applicant found in bureau, stamped as of 2018-01-01."""
     bureau = read_table(spark, source_dir, "bureau")
     path = bureau_features_path(spark, source_dir)
-    snapshots.replace_table(stamp_event_time(bureau_rollup(bureau), ts_literal(AS_OF)), path)
-    return spark.read.parquet(path)
+    return snapshots.replace_versioned(stamp_event_time(bureau_rollup(bureau), ts_literal(AS_OF)), path)
 
 
 # --- training set ---------------------------------------------------------------
@@ -139,10 +137,8 @@ def training_set_path(spark: SparkSession, source_dir: str) -> str:
 
 
 def build_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the labelled training table and return it as read back."""
-    path = training_set_path(spark, source_dir)
-    snapshots.replace_table(training_frame(spark, source_dir), path)
-    return spark.read.parquet(path)
+    """Write the labelled training table (a new snapshot) and return it as read back."""
+    return snapshots.replace_versioned(training_frame(spark, source_dir), training_set_path(spark, source_dir))
 
 
 def point_in_time_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,8 +298,7 @@ def application_history_frame(spark: SparkSession, source_dir: str) -> DataFrame
 def application_feature_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the application history table and return it as read back."""
     path = f"{storage.workspace(spark, source_dir)}/application_feature_history"
-    snapshots.replace_table(application_history_frame(spark, source_dir), path)
-    return spark.read.parquet(path)
+    return snapshots.replace_versioned(application_history_frame(spark, source_dir), path)
 
 
 # --- reference SQL (DuckDB, input tables as views; timestamps as naive UTC) --------------

@@ -184,8 +184,7 @@ def split_training_rows(spark: SparkSession, source_dir: str, seed: int = 42, fr
     """Write the training rows with their split membership and return the table as read back."""
     rows = build_training_set(spark, source_dir)
     path = f"{storage.workspace(spark, source_dir)}/training_split"
-    snapshots.replace_table(split_rows(rows, LABEL, fraction, seed), path)
-    return spark.read.parquet(path)
+    return snapshots.replace_versioned(split_rows(rows, LABEL, fraction, seed), path)
 
 
 def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:

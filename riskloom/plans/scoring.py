@@ -164,8 +164,7 @@ def score_application_test(spark: SparkSession, source_dir: str) -> DataFrame:
         "logit", "probability",
     )
     path = f"{storage.workspace(spark, source_dir)}/predictions/model_version={int(version)}"
-    snapshots.replace_table(scored, path)
-    return spark.read.parquet(path).select(
+    return snapshots.replace_versioned(scored, path).select(
         KEY, "model_name", F.lit(int(version)).cast("long").alias("model_version"), "logit", "probability"
     )
 

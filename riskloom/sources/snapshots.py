@@ -9,6 +9,7 @@ so readers never see a half-written snapshot and earlier snapshots stay readable
 from __future__ import annotations
 
 import json
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,25 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+def replace_versioned(df: DataFrame, path: str, meta: dict | None = None) -> DataFrame:
+    """Replace a table by committing a new snapshot, and return that snapshot as read back.
+
+    The new snapshot becomes current only once complete; readers of an earlier
+    build keep reading it, so a rebuild never pulls files from under a running job.
+    Ids follow build time, so the newest build is current.
+    """
+    spark = df.sparkSession
+    taken = committed_snapshots(spark, path)
+    sid = max(time.time_ns() // 1_000, (taken[-1] + 1) if taken else 0)
+    write_snapshot(df, path, snapshot_id=sid, meta=meta)
+    return read_snapshot(spark, path, sid)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete snapshot of a versioned table."""
+    return read_as_of(spark, path)[1]
+
+
 def _snapshot_dir(path: str, snapshot_id: int) -> str:
     return f"{path}/snapshot_id={int(snapshot_id)}"
 
