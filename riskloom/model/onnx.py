@@ -45,7 +45,9 @@ def onnx_scorer(model_path: str, n_inputs: int, batch_size: int = 1024, shipped:
 
         return predict
 
-    return predict_batch_udf(make_predict_fn, return_type="float", batch_size=batch_size,
+    from pyspark.sql.types import FloatType
+
+    return predict_batch_udf(make_predict_fn, return_type=FloatType(), batch_size=batch_size,
                              input_tensor_shapes=[[n_inputs]])
 
 
