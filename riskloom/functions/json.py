@@ -62,6 +62,18 @@ def numeric_field(item: Column, keys: Sequence[str]) -> tuple[Column, Column]:
     return good, value
 
 
+def numeric_value(sub: Column) -> tuple[Column, Column]:
+    """(good, value) of an already extracted sub-variant; see :func:`numeric_field`."""
+    kind = F.schema_of_variant(sub)
+    as_text = F.try_variant_get(sub, "$", "string")
+    good = F.coalesce(
+        kind.rlike(_NUMERIC_VARIANT_TYPES) | ((kind == F.lit("STRING")) & as_text.rlike(NUMERIC_TEXT)),
+        F.lit(False),
+    )
+    value = F.when(good, F.coalesce(F.try_variant_get(sub, "$", "double"), F.trim(as_text).try_cast("double")))
+    return good, value
+
+
 def has_keys(obj: Column, keys: Sequence[str]) -> Column:
     """True when a ``map<string,variant>`` holds every key (a present JSON null counts)."""
     cond = F.lit(True)

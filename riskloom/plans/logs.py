@@ -15,7 +15,7 @@ from riskloom.operators import logs as L
 from riskloom.plans.recipe import MODEL_FEATURES
 from riskloom.sources import storage
 from riskloom.sources.log_table import PARTITION_COLS, PredictionLogTable
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, spread
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -23,8 +23,13 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["msg_id"])
 
 
+def log_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The queued messages, spread over the cluster before bodies are parsed."""
+    return spread(read_table(spark, source_dir, "log_messages"))
+
+
 def decoded_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.decode_messages(distinct_messages(read_table(spark, source_dir, "log_messages")))
+    return L.decode_messages(distinct_messages(log_messages(spark, source_dir)))
 
 
 def log_decode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,7 +81,7 @@ def log_table(spark: SparkSession, path: str) -> PredictionLogTable:
 def ingest_prediction_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turn the queued messages into the flat, date-partitioned log table and read it back."""
     table = log_table(spark, storage.fresh_dir(spark, source_dir, "prediction_logs"))
-    ingest_messages(table, read_table(spark, source_dir, "log_messages"))
+    ingest_messages(table, log_messages(spark, source_dir))
     return table.read()
 
 
@@ -90,7 +95,7 @@ def log_date_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 def prediction_log_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the log rows to a fresh folder, read it back and count rows per partition directory."""
     path = storage.fresh_dir(spark, source_dir, "prediction_log_sink")
-    ingest_messages(log_table(spark, path), read_table(spark, source_dir, "log_messages"))
+    ingest_messages(log_table(spark, path), log_messages(spark, source_dir))
     if not storage.exists(spark, path):
         return spark.createDataFrame([], "year int, month int, day int, rows bigint")
     back = spark.read.parquet(path)  # partition values are read back as integers

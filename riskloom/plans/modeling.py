@@ -33,7 +33,7 @@ from riskloom.plans.features import build_training_set
 from riskloom.plans.logs import log_flatten
 from riskloom.plans.recipe import KEY, LABEL, MODEL_FEATURES, MODEL_NAME
 from riskloom.sources import snapshots, storage
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, spread
 
 PROD = "prod"
 SHADOW = "shadow"
@@ -97,14 +97,14 @@ def training_feature_quantiles_approx(spark: SparkSession, source_dir: str, accu
 def mlp_logits(spark: SparkSession, source_dir: str, version: int = 3) -> DataFrame:
     """Logit and probability of each training row under a registered version's fixed weights."""
     net = registered_network(spark, source_dir, version)
-    rows = build_training_set(spark, source_dir)
+    rows = spread(build_training_set(spark, source_dir))
     scored = rows.select(KEY, LABEL, logit(net).alias("logit"))
     return scored.withColumn("probability", sigmoid(F.col("logit")))
 
 
 def prod_scored_training_rows(spark: SparkSession, source_dir: str) -> tuple[int, DataFrame]:
     version, net = aliased_network(spark, source_dir, PROD)
-    rows = build_training_set(spark, source_dir)
+    rows = spread(build_training_set(spark, source_dir))
     scored = rows.select(LABEL, logit(net).alias("logit")).withColumn("probability", sigmoid(F.col("logit")))
     return version, scored
 
@@ -117,7 +117,7 @@ def evaluate_model_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     reg, _ = given_registry(spark, source_dir)
     nets = {v: R.load_network(reg, MODEL_NAME, v) for v in R.versions(reg, MODEL_NAME)}
-    rows = build_training_set(spark, source_dir)
+    rows = spread(build_training_set(spark, source_dir))
     wide = rows.select(LABEL, *[logit(n).alias(f"z{v}") for v, n in nets.items()])
     stacked = wide.select(
         LABEL, F.inline(F.array(*[F.struct(F.lit(v).cast("long").alias("version"), F.col(f"z{v}").alias("z"))
@@ -201,8 +201,10 @@ def train_credit_model(spark: SparkSession, source_dir: str, epochs: int = 10, s
     the ``prod`` alias pointing at it and the last validation AUC recorded.
     """
     split = split_training_rows(spark, source_dir, seed)
-    train = split.where(F.col("split") == "train").select(*MODEL_FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
-    val = split.where(F.col("split") == "validation").select(*MODEL_FEATURES, LABEL).persist(
+    train = spread(split.where(F.col("split") == "train").select(*MODEL_FEATURES, LABEL)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    val = spread(split.where(F.col("split") == "validation").select(*MODEL_FEATURES, LABEL)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     mean, scale = fit_scaler(train, MODEL_FEATURES)
@@ -244,7 +246,9 @@ def warm_start_training(spark: SparkSession, source_dir: str, version: int = 4,
     Row ``steps + 1`` holds the loss after the last update.
     """
     net = registered_network(spark, source_dir, version)
-    rows = build_training_set(spark, source_dir).select(*MODEL_FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(build_training_set(spark, source_dir).select(*MODEL_FEATURES, LABEL)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     net, losses = train_full_batch(rows, net, MODEL_FEATURES, LABEL, steps=steps, optimizer=Adam())
     final_loss, _, _ = loss_and_gradient(rows, net, MODEL_FEATURES, LABEL)
     rows.unpersist()

@@ -15,46 +15,56 @@ from riskloom.model.network import Network, logit, sigmoid
 from riskloom.operators.features import fill_missing
 from riskloom.operators.latest import latest_per_key
 from riskloom.operators.logs import encode_message
-from riskloom.operators.requests import check_requests, item_rows, request_outcomes
+from riskloom.operators.requests import (
+    parse_requests,
+    rejected_requests,
+    request_outcomes,
+    validate_items,
+    validate_requests,
+)
 from riskloom.plans.features import BUREAU_FEATURES_SQL as BUREAU_FEATURES_SQL_REF
 from riskloom.plans.features import ONLINE_SNAPSHOT_SQL as ONLINE_SNAPSHOT_SQL_REF
 from riskloom.plans.features import application_feature_rows, bureau_rollup, online_store
 from riskloom.plans.modeling import PROD, SHADOW, aliased_network, network_sql
 from riskloom.plans.recipe import APPLICATION_FEATURES, AS_OF, BUREAU_FEATURES, KEY, MODEL_FEATURES, MODEL_NAME
 from riskloom.sources import snapshots, storage
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, spread
 
 REQUEST_KEEP = ("request_id", "received_at", "endpoint")
 
 
 def requests_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "prediction_requests")
+    """The scoring requests, spread over the cluster before bodies are parsed."""
+    return spread(read_table(spark, source_dir, "prediction_requests"))
+
+
+def validated_requests(spark: SparkSession, source_dir: str, keep=("request_id",)) -> DataFrame:
+    return validate_requests(requests_table(spark, source_dir), MODEL_FEATURES, keep=keep)
 
 
 def request_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parse and validate every request body into typed feature vectors; rejects are recorded."""
-    checked = check_requests(requests_table(spark, source_dir), MODEL_FEATURES, keep=("request_id",))
-    write_rejects(checked, storage.fresh_dir(spark, source_dir, "request_rejects"))
-    return item_rows(checked).select(
-        "request_id", "position", "item_valid", "bad_fields", "features", "request_valid", "reason"
-    )
+    """Parse and validate every request body into typed feature vectors; rejects are recorded.
+
+    The validated rows are checkpointed once (lineage cut, stored in the shared
+    checkpoint folder) and feed both the rejects table and the result.
+    """
+    validated = validated_requests(spark, source_dir).checkpoint()
+    write_rejects(validated, storage.fresh_dir(spark, source_dir, "request_rejects"))
+    return validated
 
 
-def write_rejects(checked: DataFrame, path: str) -> None:
+def write_rejects(validated: DataFrame, path: str) -> None:
     """Append rejected requests (request_id, reason) to the rejects table."""
-    outcomes = request_outcomes(checked, keep=("request_id",))
-    outcomes.where(F.col("outcome") != "valid").select(
-        "request_id", F.col("outcome").alias("reason")
-    ).write.mode("append").parquet(path)
+    rejected_requests(validated).write.mode("append").parquet(path)
 
 
 def feature_columns(features_col: str = "features") -> list:
     return [F.col(features_col)[i].alias(f) for i, f in enumerate(MODEL_FEATURES)]
 
 
-def scored_items(checked: DataFrame, net: Network, version: int, keep=("request_id", "received_at")) -> DataFrame:
-    """Items of valid requests with their features and probability under ``net``."""
-    items = item_rows(checked.where(F.col("request_valid")), keep=keep).select(*keep, "position", *feature_columns())
+def scored_items(validated: DataFrame, net: Network, version: int, keep=("request_id", "received_at")) -> DataFrame:
+    """Items of valid requests with their features, probability under ``net`` and the version."""
+    items = validated.where(F.col("request_valid")).select(*keep, "position", *feature_columns())
     return items.withColumn("probability", sigmoid(logit(net))).withColumn(
         "model_version", F.lit(int(version)).cast("long")
     )
@@ -68,45 +78,58 @@ def log_messages_for(scored: DataFrame) -> DataFrame:
     )
 
 
-def append_new_messages(messages: DataFrame, path: str) -> None:
-    """Append messages whose request id is not yet in the message table (reruns add nothing)."""
-    spark = messages.sparkSession
+def append_new_rows(rows: DataFrame, path: str, keys) -> None:
+    """Append rows whose key is not yet in the table at ``path`` (reruns and replays add nothing)."""
+    spark = rows.sparkSession
     if storage.exists(spark, path):
-        messages = messages.join(spark.read.parquet(path).select("request_id"), "request_id", "left_anti")
-    messages.write.mode("append").parquet(path)
+        rows = rows.join(spark.read.parquet(path).select(*keys), list(keys), "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
+def append_new_messages(messages: DataFrame, path: str) -> None:
+    """Append messages whose request id is not yet in the message table."""
+    append_new_rows(messages, path, ["request_id"])
 
 
-def serve_requests(checked: DataFrame, net: Network, version: int, out_dir: str) -> DataFrame:
-    """Score valid requests, write rejects and one log message per scored request; return scored items."""
-    write_rejects(checked, f"{out_dir}/rejects")
-    scored = scored_items(checked, net, version)
+def serve_requests(validated: DataFrame, net: Network, version: int, out_dir: str) -> DataFrame:
+    """Score valid requests: write rejects, scored items and one log message per scored request.
+
+    Scored items are written first and the messages are encoded from the written
+    table, so the network runs once per item. Returns the scored items as stored.
+    """
+    write_rejects_once(validated, f"{out_dir}/rejects")
+    append_new_rows(scored_items(validated, net, version), f"{out_dir}/scored", ["request_id", "position"])
+    scored = validated.sparkSession.read.parquet(f"{out_dir}/scored")
     append_new_messages(log_messages_for(scored), f"{out_dir}/messages")
     return scored
 
 
+def write_rejects_once(validated: DataFrame, path: str) -> None:
+    append_new_rows(rejected_requests(validated), path, ["request_id"])
+
+
 def serve_prediction_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The serving job in batch form: validate, score valid requests with prod, log each scored request."""
     version, net = aliased_network(spark, source_dir, PROD)
-    checked = check_requests(requests_table(spark, source_dir), MODEL_FEATURES, keep=("request_id", "received_at"))
-    out_dir = storage.fresh_dir(spark, source_dir, "serving")
-    serve_requests(checked, net, version, out_dir)
-    # Return what was written: the scored items are recomputed from the same plan.
-    return scored_items(checked, net, version).select("request_id", "position", "model_version", "probability")
+    validated = validated_requests(spark, source_dir, keep=("request_id", "received_at")).checkpoint()
+    scored = serve_requests(validated, net, version, storage.fresh_dir(spark, source_dir, "serving"))
+    return scored.select("request_id", "position", "model_version", "probability")
 
 
 def log_encode(spark: SparkSession, source_dir: str) -> DataFrame:
     """One JSON log message per scored request."""
     version, net = aliased_network(spark, source_dir, PROD)
-    checked = check_requests(requests_table(spark, source_dir), MODEL_FEATURES, keep=("request_id", "received_at"))
-    return log_messages_for(scored_items(checked, net, version))
+    validated = validated_requests(spark, source_dir, keep=("request_id", "received_at"))
+    return log_messages_for(scored_items(validated, net, version))
 
 
 def shadow_score_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every valid item scored by prod and shadow, and their difference (one pass, two UDFs)."""
     _, prod = aliased_network(spark, source_dir, PROD)
     _, shadow = aliased_network(spark, source_dir, SHADOW)
-    checked = check_requests(requests_table(spark, source_dir), MODEL_FEATURES)
-    items = item_rows(checked.where(F.col("request_valid"))).select("request_id", "position", *feature_columns())
+    items = validated_requests(spark, source_dir).where(F.col("request_valid")).select(
+        "request_id", "position", *feature_columns()
+    )
     both = items.select(
         "request_id", "position",
         sigmoid(logit(prod)).alias("prod_probability"), sigmoid(logit(shadow)).alias("shadow_probability"),
@@ -117,13 +140,16 @@ def shadow_score_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 def request_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily requests per endpoint and validation outcome, with counts of bad fields."""
     keep = ("request_id", "received_at", "endpoint")
-    checked = check_requests(requests_table(spark, source_dir), MODEL_FEATURES, keep=keep)
-    outcomes = request_outcomes(checked, keep=keep).withColumn("day", utc_date(F.col("received_at")))
+    parsed = parse_requests(requests_table(spark, source_dir), keep=keep)
+    validated = validate_items(parsed, MODEL_FEATURES, keep=("request_id",))
+    outcomes = request_outcomes(parsed, validated, keep=keep).withColumn("day", utc_date(F.col("received_at")))
     group = ["day", "endpoint", "outcome"]
     counts = outcomes.groupBy(*group).agg(F.count(F.lit(1)).alias("requests"), F.sum("items").alias("items"))
+    bad_fields = validated.where(F.col("bad_fields").isNotNull()).select(
+        "request_id", F.explode("bad_fields").alias("field")
+    )
     bad = (
-        outcomes.join(item_rows(checked, keep=("request_id",)), "request_id")
-        .select(*group, F.explode("bad_fields").alias("field"))
+        outcomes.select("request_id", *group).join(bad_fields, "request_id")
         .groupBy(*group, "field").agg(F.count(F.lit(1)).alias("n"))
         .groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("field", "n"))).alias("bad_field_counts"))
     )
@@ -144,7 +170,7 @@ def distinct_applicants_daily_approx(spark: SparkSession, source_dir: str, rsd:
 
 
 def score_features(rows: DataFrame, net: Network) -> DataFrame:
-    return rows.withColumn("logit", logit(net)).withColumn("probability", sigmoid(F.col("logit")))
+    return spread(rows).withColumn("logit", logit(net)).withColumn("probability", sigmoid(F.col("logit")))
 
 
 def application_test_features(spark: SparkSession, source_dir: str) -> DataFrame:

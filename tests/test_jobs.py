@@ -128,9 +128,12 @@ def test_as_of_plans_have_no_cartesian_or_nested_loop_join(spark, sf0001):
 
 
 def test_scoring_uses_arrow_batches_not_row_udfs(spark, sf0001):
-    df = scoring.serve_prediction_requests(spark, sf0001)
-    plan = _plan(df)
-    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+    version, net = modeling.aliased_network(spark, sf0001, modeling.PROD)
+    for df in (modeling.mlp_logits(spark, sf0001),
+               scoring.scored_items(scoring.validated_requests(spark, sf0001, ("request_id", "received_at")),
+                                    net, version)):
+        plan = _plan(df)
+        assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
 
 
 def test_scans_prune_columns_and_push_filters(spark, sf0001):
