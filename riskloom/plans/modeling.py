@@ -209,14 +209,17 @@ def train_credit_model(spark: SparkSession, source_dir: str, epochs: int = 10, s
     )
     mean, scale = fit_scaler(train, MODEL_FEATURES)
     net0 = init_network(MODEL_FEATURES, seed=seed).with_scaler(mean, scale)
-    val_aucs: list[float | None] = []
-
-    def evaluate(step, net):
-        scored = val.select(LABEL, sigmoid(logit(net)).alias("p"))
-        val_aucs.append(exact_auc(scored, "p", LABEL).first()["auc"])
-
-    net, losses = train_full_batch(train, net0, MODEL_FEATURES, LABEL, steps=epochs, after_step=evaluate)
+    per_epoch = []
+    net, losses = train_full_batch(train, net0, MODEL_FEATURES, LABEL, steps=epochs,
+                                   after_step=lambda step, n: per_epoch.append(n))
     train.unpersist()
+    # Validation never feeds back into training, so every epoch's network is scored
+    # in one pass over the validation rows and one grouped exact-AUC job.
+    scored = val.select(LABEL, F.inline(F.array(*[
+        F.struct(F.lit(e + 1).alias("epoch"), sigmoid(logit(n)).alias("p")) for e, n in enumerate(per_epoch)
+    ])))
+    aucs = {r["epoch"]: r["auc"] for r in exact_auc(scored, "p", LABEL, group="epoch").collect()}
+    val_aucs = [aucs.get(e + 1) for e in range(epochs)]
     val.unpersist()
 
     ws = storage.workspace(spark, source_dir)
