@@ -30,6 +30,7 @@ from riskloom.operators.ranking import (
 from riskloom.operators.split import stratified_split as split_rows
 from riskloom.plans.features import TRAINING_SET_SQL as _TRAINING_SET_SQL
 from riskloom.plans.features import build_training_set
+from riskloom.plans.logs import LOG_FLATTEN_SQL as LOG_FLATTEN_SQL_REF
 from riskloom.plans.logs import log_flatten
 from riskloom.plans.recipe import KEY, LABEL, MODEL_FEATURES, MODEL_NAME
 from riskloom.sources import snapshots, storage
@@ -455,3 +456,53 @@ SELECT a.model_name, a.alias, a.version, a.assigned_at AT TIME ZONE 'UTC' AS ass
        r.created_at AT TIME ZONE 'UTC' AS created_at, r.run_id, r.version IS NOT NULL AS registered
 FROM a LEFT JOIN r ON r.model_name = a.model_name AND r.version = a.version
 """
+
+_STACK = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM t" for f in MODEL_FEATURES
+)
+
+FEATURE_DRIFT_PSI_SQL = f"""
+WITH t AS ({_TRAINING_SET_SQL}),
+ref AS (SELECT * FROM ({_STACK}) WHERE value IS NOT NULL AND NOT isnan(value)),
+ranked AS (
+  SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) AS rn,
+         count(*) OVER (PARTITION BY feature) AS n
+  FROM ref
+),
+edges AS (
+  SELECT feature, list_sort(list_distinct(list(value))) AS edges
+  FROM ranked, range(10, 100, 10) p(pct)
+  WHERE rn = CAST(ceil(pct * n / 100.0) AS BIGINT)
+  GROUP BY feature
+),
+ref_share AS (
+  SELECT r.feature, len(list_filter(e.edges, lambda x: x < r.value)) AS bin,
+         count(*) / any_value(r.n) AS r
+  FROM ranked r JOIN edges e USING (feature) GROUP BY 1, 2
+),
+f AS ({LOG_FLATTEN_SQL_REF}),
+srv AS (
+  SELECT * FROM (
+    {" UNION ALL ".join(f"SELECT CAST(event_time AS DATE) AS day, '{x}' AS feature, {x} AS value FROM f" for x in MODEL_FEATURES)}
+  ) WHERE value IS NOT NULL AND NOT isnan(value)
+),
+srv_bins AS (
+  SELECT s.day, s.feature, len(list_filter(e.edges, lambda x: x < s.value)) AS bin, count(*) AS n
+  FROM srv s JOIN edges e USING (feature) GROUP BY 1, 2, 3
+),
+totals AS (SELECT day, feature, sum(n) AS serving_rows FROM srv_bins GROUP BY 1, 2),
+grid AS (
+  SELECT t.day, t.feature, t.serving_rows, b.bin
+  FROM totals t JOIN edges e USING (feature), range(0, len(e.edges) + 1) b(bin)
+),
+shares AS (
+  SELECT g.day, g.feature, g.serving_rows,
+         CASE WHEN coalesce(sb.n, 0) = 0 THEN 0.0001 ELSE sb.n / g.serving_rows END AS s,
+         CASE WHEN coalesce(rs.r, 0) = 0 THEN 0.0001 ELSE rs.r END AS r
+  FROM grid g
+  LEFT JOIN srv_bins sb ON sb.day = g.day AND sb.feature = g.feature AND sb.bin = g.bin
+  LEFT JOIN ref_share rs ON rs.feature = g.feature AND rs.bin = g.bin
+)
+SELECT day, feature, sum((s - r) * ln(s / r)) AS psi, any_value(serving_rows) AS serving_rows
+FROM shares GROUP BY day, feature
+"""

@@ -322,3 +322,30 @@ SCORE_REQUESTS_FROM_ONLINE_FEATURES_SQL = (
     "SELECT request_id, SK_ID_CURR, probability FROM ("
     + network_sql(_ONLINE_FEATURES, _PROD.format(alias="prod")) + ")"
 )
+
+REQUEST_REJECT_SUMMARY_SQL = f"""
+WITH v AS ({REQUEST_VALIDATION_SQL}),
+r AS (
+  SELECT request_id, endpoint, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         CASE WHEN NOT json_valid(body) THEN 0
+              WHEN endpoint = '/predict/batch' AND json_type(body) = 'ARRAY' THEN json_array_length(body)
+              WHEN endpoint <> '/predict/batch' AND json_type(body) = 'OBJECT' THEN 1 ELSE 0 END AS n_items
+  FROM prediction_requests
+),
+o AS (
+  SELECT r.request_id, r.endpoint, r.day, r.n_items,
+         coalesce(max(v.reason) FILTER (WHERE v.position IS NULL),
+                  CASE WHEN bool_or(NOT v.item_valid) THEN 'bad_items' END, 'valid') AS outcome
+  FROM r LEFT JOIN v USING (request_id) GROUP BY ALL
+),
+c AS (SELECT day, endpoint, outcome, count(*) AS requests, sum(n_items) AS items FROM o GROUP BY ALL),
+b AS (
+  SELECT day, endpoint, outcome, field, count(*) AS n
+  FROM o JOIN (SELECT request_id, unnest(bad_fields) AS field FROM v WHERE bad_fields IS NOT NULL) USING (request_id)
+  GROUP BY ALL
+),
+m AS (SELECT day, endpoint, outcome, map_from_entries(list((field, n))) AS bad_field_counts FROM b GROUP BY ALL)
+SELECT c.day, c.endpoint, c.outcome, c.requests, CAST(c.items AS BIGINT) AS items,
+       coalesce(m.bad_field_counts, MAP {{}}::MAP(VARCHAR, BIGINT)) AS bad_field_counts
+FROM c LEFT JOIN m USING (day, endpoint, outcome)
+"""

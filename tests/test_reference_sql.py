@@ -47,6 +47,8 @@ PAIRS = [
     (modeling.score_decile_lift, modeling.SCORE_DECILE_LIFT_SQL),
     (modeling.stratified_split, modeling.STRATIFIED_SPLIT_SQL),
     (modeling.resolve_model_alias, modeling.RESOLVE_MODEL_ALIAS_SQL),
+    (modeling.feature_drift_psi, modeling.FEATURE_DRIFT_PSI_SQL),
+    (scoring.request_reject_summary, scoring.REQUEST_REJECT_SUMMARY_SQL),
     (scoring.request_validation, scoring.REQUEST_VALIDATION_SQL),
     (scoring.serve_prediction_requests, scoring.SERVE_PREDICTION_REQUESTS_SQL),
     (scoring.shadow_score_comparison, scoring.SHADOW_SCORE_COMPARISON_SQL),
@@ -66,7 +68,8 @@ ODD_PAIRS = [p for p in PAIRS if p[0] in {
     profiles.application_missing_rates, profiles.bureau_rereported_credits, profiles.application_revision_audit,
     logs.log_decode, logs.ingest_prediction_logs, logs.late_log_arrivals, metrics.load_ratio_histogram,
     metrics.counter_resets, metrics.failure_ratio_hourly, modeling.stratified_split,
-    scoring.request_validation, scoring.serve_prediction_requests,
+    scoring.request_validation, scoring.serve_prediction_requests, scoring.request_reject_summary,
+    modeling.feature_drift_psi,
 }]
 
 
