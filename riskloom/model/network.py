@@ -159,26 +159,32 @@ def loss_and_grad_sums(net: Network, x: np.ndarray, y: np.ndarray) -> tuple[floa
 
 
 def logit_udf(net: Network):
-    """A ``pandas_udf`` mapping a struct of the model's inputs (in feature order) to the logit."""
+    """An iterator ``pandas_udf`` taking the model's inputs as separate columns, in feature order.
+
+    Separate Arrow columns convert to NumPy faster than one struct column.
+    """
     params = arrays(net)
     kernel = _FORWARD
 
-    @F.pandas_udf("double")
-    def network_logit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+    def network_logit(batches):
         import numpy as _np
         import pandas as _pd
 
-        for batch in batches:
-            x = batch.to_numpy(dtype=_np.float32, na_value=_np.nan)
+        for cols in batches:
+            x = _np.column_stack([c.to_numpy(dtype=_np.float32, na_value=_np.nan) for c in cols])
             yield _pd.Series(kernel(params, x))
 
-    return network_logit
+    network_logit.__annotations__ = {
+        "batches": Iterator[tuple[(pd.Series,) * net.n_inputs]],
+        "return": Iterator[pd.Series],
+    }
+    return F.pandas_udf(network_logit, "double")
 
 
 def logit(net: Network, feature_cols: Sequence[str] | None = None) -> Column:
     """Logit column of the network over ``feature_cols`` (default: its own feature order)."""
     cols = list(feature_cols or net.feature_order)
-    return logit_udf(net)(F.struct(*[F.col(c).cast("float").alias(f"x{i}") for i, c in enumerate(cols)]))
+    return logit_udf(net)(*[F.col(c).cast("float") for c in cols])
 
 
 def sigmoid(z: Column) -> Column:
