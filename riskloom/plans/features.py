@@ -35,7 +35,7 @@ from riskloom.plans.recipe import (
 )
 from riskloom.sources import snapshots, storage
 from riskloom.sources.online_store import OnlineStore
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, table_path
 
 APP_COLS = [KEY, *APPLICATION_FEATURES]
 
@@ -136,9 +136,28 @@ def training_set_path(spark: SparkSession, source_dir: str) -> str:
     return f"{storage.workspace(spark, source_dir)}/training_set"
 
 
+TRAINING_INPUTS = ("application_train", "application_test", "bureau")
+
+
+def _training_inputs_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    return storage.fingerprint(spark, [table_path(source_dir, t) for t in TRAINING_INPUTS])
+
+
 def build_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the labelled training table (a new snapshot) and return it as read back."""
-    return snapshots.replace_versioned(training_frame(spark, source_dir), training_set_path(spark, source_dir))
+    meta = {"inputs": _training_inputs_fingerprint(spark, source_dir)}
+    return snapshots.replace_versioned(training_frame(spark, source_dir), training_set_path(spark, source_dir), meta)
+
+
+def training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current training table, rebuilt only when its inputs changed since the last build."""
+    path = training_set_path(spark, source_dir)
+    sid = snapshots.latest_snapshot_id(spark, path)
+    if sid is not None:
+        meta = snapshots.snapshot_meta(spark, path, sid)
+        if meta.get("inputs") == _training_inputs_fingerprint(spark, source_dir):
+            return snapshots.read_snapshot(spark, path, sid)
+    return build_training_set(spark, source_dir)
 
 
 def point_in_time_training_set(spark: SparkSession, source_dir: str) -> DataFrame:

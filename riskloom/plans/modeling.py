@@ -1,6 +1,7 @@
 """Model jobs: split, scaler, training, scoring of the training rows, evaluation, drift.
 
-The training rows are those of :func:`riskloom.plans.features.build_training_set`.
+The training rows are those of :func:`riskloom.plans.features.build_training_set`,
+reused while the input tables are unchanged (:func:`riskloom.plans.features.training_rows`).
 Registered versions come from the ``model_registry`` and ``model_aliases`` tables
 next to the inputs; a newly trained model is registered in this library's own
 registry under the shared workspace.
@@ -29,7 +30,7 @@ from riskloom.operators.ranking import (
 )
 from riskloom.operators.split import stratified_split as split_rows
 from riskloom.plans.features import TRAINING_SET_SQL as _TRAINING_SET_SQL
-from riskloom.plans.features import build_training_set
+from riskloom.plans.features import training_rows
 from riskloom.plans.logs import LOG_FLATTEN_SQL as LOG_FLATTEN_SQL_REF
 from riskloom.plans.logs import log_flatten
 from riskloom.plans.recipe import KEY, LABEL, MODEL_FEATURES, MODEL_NAME
@@ -66,13 +67,13 @@ def resolve_model_alias(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-feature mean and population deviation of the training rows (zero deviation -> 1)."""
-    return scaler_frame(build_training_set(spark, source_dir), MODEL_FEATURES)
+    return scaler_frame(training_rows(spark, source_dir), MODEL_FEATURES)
 
 
 def standardize_features(spark: SparkSession, source_dir: str, version: int = 2) -> DataFrame:
     """The standardized vector of each training row under a registered version's scaler."""
     net = registered_network(spark, source_dir, version)
-    rows = build_training_set(spark, source_dir)
+    rows = training_rows(spark, source_dir)
     z = F.array(*[
         (F.col(f).cast("float").cast("double") - F.lit(float(net.mean[i]))) / F.lit(float(net.scale[i]))
         for i, f in enumerate(net.feature_order)
@@ -82,7 +83,7 @@ def standardize_features(spark: SparkSession, source_dir: str, version: int = 2)
 
 def training_feature_quantiles_approx(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of each training feature (bounded sketches)."""
-    rows = build_training_set(spark, source_dir)
+    rows = training_rows(spark, source_dir)
     aggs = [F.percentile_approx(F.col(f).cast("double"), [0.01, 0.5, 0.99], accuracy).alias(f"q{i}")
             for i, f in enumerate(MODEL_FEATURES)]
     stacked = F.array(*[
@@ -98,14 +99,14 @@ def training_feature_quantiles_approx(spark: SparkSession, source_dir: str, accu
 def mlp_logits(spark: SparkSession, source_dir: str, version: int = 3) -> DataFrame:
     """Logit and probability of each training row under a registered version's fixed weights."""
     net = registered_network(spark, source_dir, version)
-    rows = spread(build_training_set(spark, source_dir))
+    rows = spread(training_rows(spark, source_dir))
     scored = rows.select(KEY, LABEL, logit(net).alias("logit"))
     return scored.withColumn("probability", sigmoid(F.col("logit")))
 
 
 def prod_scored_training_rows(spark: SparkSession, source_dir: str) -> tuple[int, DataFrame]:
     version, net = aliased_network(spark, source_dir, PROD)
-    rows = spread(build_training_set(spark, source_dir))
+    rows = spread(training_rows(spark, source_dir))
     scored = rows.select(LABEL, logit(net).alias("logit")).withColumn("probability", sigmoid(F.col("logit")))
     return version, scored
 
@@ -118,7 +119,7 @@ def evaluate_model_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     reg, _ = given_registry(spark, source_dir)
     nets = {v: R.load_network(reg, MODEL_NAME, v) for v in R.versions(reg, MODEL_NAME)}
-    rows = spread(build_training_set(spark, source_dir))
+    rows = spread(training_rows(spark, source_dir))
     wide = rows.select(LABEL, *[logit(n).alias(f"z{v}") for v, n in nets.items()])
     stacked = wide.select(
         LABEL, F.inline(F.array(*[F.struct(F.lit(v).cast("long").alias("version"), F.col(f"z{v}").alias("z"))
@@ -183,7 +184,7 @@ def calibration_by_bin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def split_training_rows(spark: SparkSession, source_dir: str, seed: int = 42, fraction: float = 0.2) -> DataFrame:
     """Write the training rows with their split membership and return the table as read back."""
-    rows = build_training_set(spark, source_dir)
+    rows = training_rows(spark, source_dir)
     path = f"{storage.workspace(spark, source_dir)}/training_split"
     return snapshots.replace_versioned(split_rows(rows, LABEL, fraction, seed), path)
 
@@ -250,7 +251,7 @@ def warm_start_training(spark: SparkSession, source_dir: str, version: int = 4,
     Row ``steps + 1`` holds the loss after the last update.
     """
     net = registered_network(spark, source_dir, version)
-    rows = spread(build_training_set(spark, source_dir).select(*MODEL_FEATURES, LABEL)).persist(
+    rows = spread(training_rows(spark, source_dir).select(*MODEL_FEATURES, LABEL)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     net, losses = train_full_batch(rows, net, MODEL_FEATURES, LABEL, steps=steps, optimizer=Adam())
@@ -310,7 +311,7 @@ def population_stability(reference: DataFrame, serving: DataFrame, features, per
 
 def feature_drift_psi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily PSI of each logged input feature against the training rows."""
-    reference = build_training_set(spark, source_dir)
+    reference = training_rows(spark, source_dir)
     serving = log_flatten(spark, source_dir).withColumn("day", utc_date(F.col("event_time")))
     return population_stability(reference, serving, MODEL_FEATURES, "day").select("day", "feature", "psi", "serving_rows")
 
