@@ -116,7 +116,7 @@ def training_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Builds both feature tables first, derives the label spine, retrieves both
     views point in time, joins the labels on the key alone (a key with k rows
-    yields k*k rows, as the original recipe does) and sets NULLs to 0.
+    yields k*k rows; the label table is used as given) and sets NULLs to 0.
     """
     app_table = build_application_features(spark, source_dir)
     bureau_table = build_bureau_features(spark, source_dir)
