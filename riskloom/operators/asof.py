@@ -1,8 +1,8 @@
-"""Point-in-time operators: the left as-of join and the as-of running rollup.
+"""Point-in-time operators: the left as-of join, the as-of running rollup and the next time per key.
 
-Spark has no as-of join, so both are composed from a union and ordered windows.
+Spark has no as-of join, so these are composed from unions and ordered windows.
 A plain ``Window.partitionBy(key)`` would put every row of a hot key into one
-task, so both operators cut each key's timeline into fixed time buckets:
+task, so each operator cuts a key's timeline into fixed time buckets:
 
 1. the work inside a bucket is a window over ``(key, bucket)``, and
 2. what earlier buckets contribute is carried in from a small bucket-level
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 7 * 86_400
+DEFAULT_BUCKETS_NEXT = 30 * 86_400
 
 _K, _T, _B, _SIDE = "__asof_key", "__asof_time", "__asof_bucket", "__asof_side"
 
@@ -79,7 +80,7 @@ def asof_join(
         F.struct(*[F.col(c) for c in spine_cols]).alias("__asof_row"),
     )
 
-    # Last feature row of each (key, bucket): a partial + final hash aggregate.
+    # Last feature row of each (key, bucket): a partial and a final aggregate.
     carries = feats.groupBy(_K, _B).agg(F.max("__asof_match").alias("__asof_carry"))
 
     # For every (key, bucket) the spine touches, the newest row of any earlier bucket.
@@ -192,3 +193,31 @@ def asof_rollup(
             for n in names
         ],
     )
+
+
+def next_time(
+    times: DataFrame,
+    *,
+    key: str,
+    time_col: str,
+    out_col: str = "next_time",
+    bucket_seconds: int = DEFAULT_BUCKETS_NEXT,
+) -> DataFrame:
+    """For each distinct (key, time), the least later time of the same key (NULL when none).
+
+    The lookup runs inside time buckets (a window over ``(key, bucket)``); the
+    last time of a bucket takes the first time of the key's next non-empty bucket
+    from a bucket-level table, so a key with many rows is spread over its buckets.
+    """
+    distinct = (
+        times.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+        .select(key, time_col).distinct()
+        .withColumn(_B, _bucket(F.col(time_col), bucket_seconds))
+    )
+    in_bucket = distinct.withColumn("__next_in", F.lead(time_col).over(Window.partitionBy(key, _B).orderBy(time_col)))
+    firsts = distinct.groupBy(key, _B).agg(F.min(time_col).alias("__first"))
+    following = firsts.withColumn("__next_bucket", F.lead("__first").over(Window.partitionBy(key).orderBy(_B)))
+    return (
+        in_bucket.join(following.select(key, _B, "__next_bucket"), [key, _B], "left")
+        .select(key, time_col, F.coalesce("__next_in", "__next_bucket").alias(out_col))
+    )

@@ -8,12 +8,12 @@ job's result is what a later job would read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.time import ts_literal, utc
-from riskloom.operators.asof import asof_join, asof_rollup
+from riskloom.operators.asof import asof_join, asof_rollup, next_time
 from riskloom.operators.features import (
     fill_missing,
     project_view,
@@ -299,14 +299,11 @@ def schema_checked_feature_write(spark: SparkSession, source_dir: str) -> DataFr
 def application_history_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validity intervals of every distinct application row (exact repeats collapsed).
 
-    ``valid_to`` is the next later ``updated_at`` of the same applicant. The window
-    runs over distinct (applicant, time) pairs only, then joins back.
+    ``valid_to`` is the next later ``updated_at`` of the same applicant, found over
+    distinct (applicant, time) pairs in time buckets, then joined back.
     """
     rows = applications(spark, source_dir).distinct().select(*APP_COLS, "updated_at")
-    times = rows.select(KEY, "updated_at").where(F.col("updated_at").isNotNull()).distinct()
-    nxt = times.withColumn(
-        "valid_to", F.lead("updated_at").over(Window.partitionBy(KEY).orderBy("updated_at"))
-    )
+    nxt = next_time(rows, key=KEY, time_col="updated_at", out_col="valid_to")
     return (
         rows.join(nxt, [KEY, "updated_at"], "left")
         .select(*APP_COLS, F.col("updated_at").alias("valid_from"), "valid_to",

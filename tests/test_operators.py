@@ -338,3 +338,14 @@ def test_counter_rate_handles_reset(spark):
     d = with_deltas(dedup_samples(df, ["instance"]), ["instance"])
     got = [r["rate"] for r in range_rate(d, ["instance"], 30).orderBy("ts").collect()]
     assert got[0] is None and got[1] == pytest.approx(2000.0) and got[2] == pytest.approx(400.0)
+
+
+@pytest.mark.parametrize("bucket_seconds", [86400, 3, 1])
+def test_next_time_crosses_buckets(spark, bucket_seconds):
+    from riskloom.operators.asof import next_time
+
+    rows = [("a", ts(1)), ("a", ts(1)), ("a", ts(2)), ("a", ts(9)), ("b", ts(5)), (None, ts(3)), ("a", None)]
+    df = spark.createDataFrame(rows, "k string, t timestamp")
+    got = {(r["k"], since0(r["t"])): (None if r["n"] is None else since0(r["n"]))
+           for r in next_time(df, key="k", time_col="t", out_col="n", bucket_seconds=bucket_seconds).collect()}
+    assert got == {("a", 1.0): 2.0, ("a", 2.0): 9.0, ("a", 9.0): None, ("b", 5.0): None}
