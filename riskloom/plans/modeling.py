@@ -229,10 +229,9 @@ def train_credit_model(spark: SparkSession, source_dir: str, epochs: int = 10, s
     model_path = f"{ws}/models/{run_id}"
     CreditRiskModel(net).write().overwrite().save(model_path)
     reloaded = CreditRiskModel.load(model_path)
-    # A bounded sample (1000 rows) scored by the trained and the reloaded model in one pass.
-    check = split.limit(1000).select(*MODEL_FEATURES)
-    pairs = check.select(logit(net).alias("a"), logit(reloaded.network).alias("b")).collect()
-    if any(r["a"] != r["b"] for r in pairs):
+    # Every training row scored by the trained and the reloaded model in one pass.
+    both = spread(split.select(*MODEL_FEATURES)).select(logit(net).alias("a"), logit(reloaded.network).alias("b"))
+    if not both.where(~F.col("a").eqNullSafe(F.col("b"))).isEmpty():
         raise RuntimeError("reloaded model does not score like the trained one")
     reg = R.ModelRegistry(spark, f"{ws}/registry")
     version = reg.register(MODEL_NAME, net, run_id=run_id)
