@@ -143,3 +143,19 @@ def test_scans_prune_columns_and_push_filters(spark, sf0001):
     plan = bureau.select("SK_ID_CURR", "AMT_CREDIT_SUM")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(reported_at), LessThan(reported_at" in plan
     assert "ReadSchema: struct<SK_ID_CURR:bigint,AMT_CREDIT_SUM:double,reported_at:timestamp>" in plan
+
+
+def test_online_store_deltas_merge_replay_and_compact(spark, sf0001):
+    from riskloom.functions.time import utc
+
+    store = features.online_store(spark, storage.fresh_dir(spark, sf0001, "test_deltas"))
+    rows = features.application_feature_rows(spark, sf0001)
+    early = rows.where(F.col("updated_at") <= F.lit(utc("2017-01-01 00:00:00")))
+    late = rows.where(F.col("updated_at") > F.lit(utc("2017-01-01 00:00:00")))
+    store.write_delta(late, 0)
+    store.write_delta(early, 1)
+    store.write_delta(early, 1)  # a replayed batch
+    full = store._latest(rows).select(*store.current().columns)
+    assert store.current().exceptAll(full).count() == 0 and full.exceptAll(store.current()).count() == 0
+    assert store.compact() is not None and store.compact() is None
+    assert store.current().exceptAll(full).count() == 0
