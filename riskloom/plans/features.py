@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.time import ts_literal, utc
+from riskloom.functions.time import ts_literal, utc, utc_date
 from riskloom.operators.asof import asof_join, asof_rollup, next_time
 from riskloom.operators.features import (
     fill_missing,
@@ -465,3 +465,53 @@ SELECT r.SK_ID_CURR, r.AMT_INCOME_TOTAL, r.AMT_CREDIT, r.AMT_ANNUITY, r.DAYS_BIR
        t.valid_to IS NULL AS is_current
 FROM rows r JOIN times t ON t.SK_ID_CURR IS NOT DISTINCT FROM r.SK_ID_CURR AND t.updated_at = r.updated_at
 """
+
+
+STALE_AFTER_DAYS = 365
+
+
+def feature_freshness_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age of the newest application features known at each scoring request, per day and endpoint.
+
+    Each request naming an applicant is joined as of its arrival time to the
+    application revisions; the age is the time since that revision. Requests
+    naming the hot applicant are spread over time buckets by the as-of join.
+    """
+    requests = read_table(spark, source_dir, "prediction_requests").where(F.col(KEY).isNotNull()).select(
+        "request_id", "endpoint", KEY, "received_at"
+    )
+    revisions = application_feature_rows(spark, source_dir).select(KEY, "updated_at",
+                                                                   F.col("updated_at").alias("known_at"))
+    joined = asof_join(requests, revisions, key=KEY, spine_time="received_at", feature_time="updated_at",
+                       feature_cols=["known_at"], matched_col="found")
+    age_days = (F.unix_micros("received_at") - F.unix_micros("known_at")) / F.lit(86_400e6)
+    return joined.withColumn("age_days", age_days).groupBy(
+        utc_date(F.col("received_at")).alias("day"), "endpoint"
+    ).agg(
+        F.count(F.lit(1)).alias("named_requests"),
+        F.count_if(F.col("found")).alias("found"),
+        F.avg("age_days").alias("mean_age_days"),
+        F.max("age_days").alias("max_age_days"),
+        F.avg(F.when(F.col("found"), F.when(F.col("age_days") > STALE_AFTER_DAYS, 1.0).otherwise(0.0)))
+        .alias("stale_share"),
+    )
+
+
+FEATURE_FRESHNESS_REPORT_SQL = """
+WITH f AS (
+  SELECT SK_ID_CURR, updated_at FROM application_train
+  UNION ALL SELECT SK_ID_CURR, updated_at FROM application_test
+),
+j AS (
+  SELECT r.endpoint, r.received_at, f.updated_at
+  FROM (SELECT * FROM prediction_requests WHERE SK_ID_CURR IS NOT NULL) r
+  ASOF LEFT JOIN f ON r.SK_ID_CURR = f.SK_ID_CURR AND r.received_at >= f.updated_at
+)
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, endpoint, count(*) AS named_requests,
+       count(updated_at) AS found,
+       avg((epoch_us(received_at) - epoch_us(updated_at)) / 86400e6) AS mean_age_days,
+       max((epoch_us(received_at) - epoch_us(updated_at)) / 86400e6) AS max_age_days,
+       avg(CASE WHEN updated_at IS NULL THEN NULL
+                WHEN (epoch_us(received_at) - epoch_us(updated_at)) / 86400e6 > 365 THEN 1.0 ELSE 0.0 END) AS stale_share
+FROM j GROUP BY 1, 2
+"""

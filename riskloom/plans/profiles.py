@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.time import ts_literal
+from riskloom.functions.time import ts_literal, utc_date
 from riskloom.plans.features import applications
 from riskloom.plans.recipe import AS_OF, DAYS_EMPLOYED_SENTINEL, KEY
 from riskloom.sources.tables import read_table
@@ -203,3 +203,33 @@ SELECT SK_ID_BUREAU, arg_max(SK_ID_CURR, (reported_at, SK_ID_CURR, coalesce(CRED
        lower(trim(arg_max_null(CREDIT_ACTIVE, (reported_at, SK_ID_CURR, coalesce(CREDIT_ACTIVE, ''))))) AS status_changed
 FROM rows GROUP BY SK_ID_BUREAU HAVING count(*) >= 2
 """
+
+
+def bureau_skew_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of report arrival: rows, applicants, and the largest applicant's share of rows.
+
+    Sizes skew handling from the data: a share near one third means one key would
+    dominate a task under a plain per-key window. Counted per (month, applicant)
+    first, so the hot applicant is one partial row per task.
+    """
+    bureau = read_table(spark, source_dir, "bureau")
+    month = F.trunc(utc_date(F.col("reported_at")), "month")
+    per_key = bureau.groupBy(month.alias("month"), KEY).agg(F.count(F.lit(1)).alias("n"))
+    top = F.max_by(F.col(KEY), F.struct(F.col("n"), -F.col(KEY)))
+    return per_key.groupBy("month").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("applicants"),
+        top.alias("top_applicant"),
+        F.max("n").alias("top_rows"),
+    ).withColumn("top_share", F.col("top_rows") / F.col("rows"))
+
+
+BUREAU_SKEW_PROFILE_SQL = """
+WITH k AS (
+  SELECT date_trunc('month', CAST(reported_at AT TIME ZONE 'UTC' AS DATE)) AS month, SK_ID_CURR, count(*) AS n
+  FROM bureau GROUP BY ALL
+)
+SELECT CAST(month AS DATE) AS month, sum(n) AS rows, count(*) AS applicants,
+       arg_max(SK_ID_CURR, (n, -SK_ID_CURR)) AS top_applicant, max(n) AS top_rows, max(n) / sum(n) AS top_share
+FROM k GROUP BY month
+"""

@@ -23,6 +23,8 @@ PAIRS = [
     (profiles.orphan_bureau_credits, profiles.ORPHAN_BUREAU_CREDITS_SQL),
     (profiles.application_revision_audit, profiles.APPLICATION_REVISION_AUDIT_SQL),
     (profiles.bureau_rereported_credits, profiles.BUREAU_REREPORTED_CREDITS_SQL),
+    (profiles.bureau_skew_profile, profiles.BUREAU_SKEW_PROFILE_SQL),
+    (features.feature_freshness_report, features.FEATURE_FRESHNESS_REPORT_SQL),
     (logs.log_decode, logs.LOG_DECODE_SQL),
     (logs.log_flatten, logs.LOG_FLATTEN_SQL),
     (logs.ingest_prediction_logs, logs.INGEST_PREDICTION_LOGS_SQL),
