@@ -12,9 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A string field counts as a number only when all of it is a decimal number.
+# Text that counts as a number: a JSON number as written, or a string holding only a decimal number.
 NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_NUMERIC_VARIANT_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def path(*keys: str) -> str:
@@ -41,39 +40,6 @@ def get(v: Column, keys: Sequence[str], type_: str) -> Column:
     return F.try_variant_get(v, path(*keys), type_)
 
 
-def value_type(v: Column, keys: Sequence[str]) -> Column:
-    """Type name of the value at ``keys``: BIGINT, DOUBLE, STRING, VOID (JSON null), NULL (absent), ..."""
-    return F.schema_of_variant(F.try_variant_get(v, path(*keys), "variant"))
-
-
-def numeric_field(item: Column, keys: Sequence[str]) -> tuple[Column, Column]:
-    """(good, value) of a field that must hold a JSON number or a wholly numeric string.
-
-    NULL, absent, booleans, containers and other strings are bad; a good value is
-    returned as a double (``"1.5"`` becomes 1.5).
-    """
-    kind = value_type(item, keys)
-    as_text = get(item, keys, "string")
-    good = F.coalesce(
-        kind.rlike(_NUMERIC_VARIANT_TYPES) | ((kind == F.lit("STRING")) & as_text.rlike(NUMERIC_TEXT)),
-        F.lit(False),
-    )
-    value = F.when(good, F.coalesce(get(item, keys, "double"), F.trim(as_text).try_cast("double")))
-    return good, value
-
-
-def numeric_value(sub: Column) -> tuple[Column, Column]:
-    """(good, value) of an already extracted sub-variant; see :func:`numeric_field`."""
-    kind = F.schema_of_variant(sub)
-    as_text = F.try_variant_get(sub, "$", "string")
-    good = F.coalesce(
-        kind.rlike(_NUMERIC_VARIANT_TYPES) | ((kind == F.lit("STRING")) & as_text.rlike(NUMERIC_TEXT)),
-        F.lit(False),
-    )
-    value = F.when(good, F.coalesce(F.try_variant_get(sub, "$", "double"), F.trim(as_text).try_cast("double")))
-    return good, value
-
-
 def has_keys(obj: Column, keys: Sequence[str]) -> Column:
     """True when a ``map<string,variant>`` holds every key (a present JSON null counts)."""
     cond = F.lit(True)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import json as J
 
-SINGLE = "/predict"
 BATCH = "/predict/batch"
 
 REASON_UNPARSEABLE = "unparseable"

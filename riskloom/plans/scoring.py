@@ -30,9 +30,6 @@ from riskloom.plans.recipe import APPLICATION_FEATURES, AS_OF, BUREAU_FEATURES,
 from riskloom.sources import snapshots, storage
 from riskloom.sources.tables import read_table, spread
 
-REQUEST_KEEP = ("request_id", "received_at", "endpoint")
-
-
 def requests_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scoring requests, spread over the cluster before bodies are parsed."""
     return spread(read_table(spark, source_dir, "prediction_requests"))

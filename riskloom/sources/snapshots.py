@@ -39,11 +39,6 @@ def replace_versioned(df: DataFrame, path: str, meta: dict | None = None) -> Dat
     return read_snapshot(spark, path, sid)
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete snapshot of a versioned table."""
-    return read_as_of(spark, path)[1]
-
-
 def _snapshot_dir(path: str, snapshot_id: int) -> str:
     return f"{path}/snapshot_id={int(snapshot_id)}"
 
