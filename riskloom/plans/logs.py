@@ -74,8 +74,9 @@ def ingest_messages(table: PredictionLogTable, messages: DataFrame) -> None:
     table.append_rejects(rejected_messages(decoded))
 
 
-def log_table(spark: SparkSession, path: str) -> PredictionLogTable:
-    return PredictionLogTable(spark, path, MODEL_FEATURES)
+def log_table(spark: SparkSession, path: str, files_per_day: int | None = 8) -> PredictionLogTable:
+    """The prediction-log table at ``path``; use ``files_per_day=None`` for small streaming batches."""
+    return PredictionLogTable(spark, path, MODEL_FEATURES, files_per_day=files_per_day)
 
 
 def ingest_prediction_logs(spark: SparkSession, source_dir: str) -> DataFrame:
