@@ -55,23 +55,45 @@ def asof_join(
     * Spine rows are kept one for one (repeats stay repeated); the result has the
       spine's columns, then ``feature_cols``, then ``matched_col`` if given.
     """
-    feature_cols = list(feature_cols)
-    tie_cols = list(tie_cols)
+    view = AsOfView(features, feature_time, list(feature_cols), list(tie_cols), matched_col, ttl_seconds)
+    return asof_join_views(spine, [view], key=key, spine_time=spine_time, bucket_seconds=bucket_seconds)
+
+
+class AsOfView:
+    """One feature source of :func:`asof_join_views`: its rows, time column and wanted columns."""
+
+    def __init__(self, rows: DataFrame, time_col: str, feature_cols: Sequence[str], tie_cols: Sequence[str] = (),
+                 matched_col: str | None = None, ttl_seconds: int | None = None):
+        self.rows, self.time_col = rows, time_col
+        self.feature_cols, self.tie_cols = list(feature_cols), list(tie_cols)
+        self.matched_col, self.ttl_seconds = matched_col, ttl_seconds
+
+
+def asof_join_views(spine: DataFrame, views: Sequence[AsOfView], *, key: str, spine_time: str,
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """As-of join of several feature sources at once: one union, one struct column per source.
+
+    Each source is joined independently (its own newest row at or before the spine
+    time, as in :func:`asof_join`), but all of them share the same shuffles and
+    windows, so adding a source adds columns, not stages.
+    """
     spine_cols = spine.columns
+    matches = [f"__asof_m{i}" for i in range(len(views))]
 
-    feats = (
-        features.where(F.col(key).isNotNull() & F.col(feature_time).isNotNull())
-        .select(
-            F.col(key).alias(_K),
-            F.col(feature_time).alias(_T),
-            _bucket(F.col(feature_time), bucket_seconds).alias(_B),
-            F.struct(
-                F.col(feature_time).alias("t"),
-                *[F.col(c).alias(f"tie{i}") for i, c in enumerate(tie_cols)],
-                F.struct(*[F.col(c) for c in feature_cols]).alias("f"),
-            ).alias("__asof_match"),
+    def match_struct(v: AsOfView) -> Column:
+        return F.struct(
+            F.col(v.time_col).alias("t"),
+            *[F.col(c).alias(f"tie{i}") for i, c in enumerate(v.tie_cols)],
+            F.struct(*[F.col(c) for c in v.feature_cols]).alias("f"),
         )
-    )
+
+    feats = None
+    for i, v in enumerate(views):
+        part = v.rows.where(F.col(key).isNotNull() & F.col(v.time_col).isNotNull()).select(
+            F.col(key).alias(_K), F.col(v.time_col).alias(_T), _bucket(F.col(v.time_col), bucket_seconds).alias(_B),
+            match_struct(v).alias(matches[i]),
+        )
+        feats = part if feats is None else feats.unionByName(part, allowMissingColumns=True)
 
     spine_k = spine.select(
         F.col(key).alias(_K),
@@ -80,10 +102,10 @@ def asof_join(
         F.struct(*[F.col(c) for c in spine_cols]).alias("__asof_row"),
     )
 
-    # Last feature row of each (key, bucket): a partial and a final aggregate.
-    carries = feats.groupBy(_K, _B).agg(F.max("__asof_match").alias("__asof_carry"))
+    # Last row of each source in each (key, bucket): a partial and a final aggregate.
+    carries = feats.groupBy(_K, _B).agg(*[F.max(m).alias(f"{m}_carry") for m in matches])
 
-    # For every (key, bucket) the spine touches, the newest row of any earlier bucket.
+    # For every (key, bucket) the spine touches, each source's newest row of any earlier bucket.
     spine_buckets = (
         spine_k.where(F.col(_K).isNotNull() & F.col(_T).isNotNull()).select(_K, _B).distinct()
         .withColumn(_SIDE, F.lit(0))
@@ -93,34 +115,39 @@ def asof_join(
     )
     previous = (
         spine_buckets.unionByName(carries.withColumn(_SIDE, F.lit(1)), allowMissingColumns=True)
-        .withColumn("__asof_prev", F.last("__asof_carry", ignorenulls=True).over(bucket_window))
+        .select(_K, _B, _SIDE, *[F.last(f"{m}_carry", ignorenulls=True).over(bucket_window).alias(f"{m}_prev")
+                                 for m in matches])
         .where(F.col(_SIDE) == 0)
-        .select(_K, _B, "__asof_prev")
+        .drop(_SIDE)
     )
 
-    # Inside each (key, bucket): features sort before spine rows at equal times.
+    # Inside each (key, bucket): feature rows sort before spine rows at equal times.
     spine_side = spine_k.join(previous, [_K, _B], "left").withColumn(_SIDE, F.lit(1))
     feat_side = feats.withColumn(_SIDE, F.lit(0))
     in_bucket = (
-        Window.partitionBy(_K, _B)
-        .orderBy(_T, _SIDE, "__asof_match")
+        Window.partitionBy(_K, _B).orderBy(_T, _SIDE, *matches)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     joined = (
         spine_side.unionByName(feat_side, allowMissingColumns=True)
-        .withColumn("__asof_last", F.last("__asof_match", ignorenulls=True).over(in_bucket))
+        .select("__asof_row", _K, _T, _SIDE, *[f"{m}_prev" for m in matches],
+                *[F.last(m, ignorenulls=True).over(in_bucket).alias(f"{m}_last") for m in matches])
         .where(F.col(_SIDE) == 1)
     )
-    match = F.when(F.col(_K).isNotNull() & F.col(_T).isNotNull(), F.coalesce("__asof_last", "__asof_prev"))
-    if ttl_seconds is not None:
-        too_old = F.unix_micros(match["t"]) < F.unix_micros(F.col(_T)) - F.lit(ttl_seconds * 1_000_000)
-        match = F.when(~too_old, match)
-    joined = joined.withColumn("__asof_res", match)
-
+    valid = F.col(_K).isNotNull() & F.col(_T).isNotNull()
     out = [F.col(f"__asof_row.{c}").alias(c) for c in spine_cols]
-    out += [F.col(f"__asof_res.f.{c}").alias(c) for c in feature_cols]
-    if matched_col:
-        out.append(F.col("__asof_res").isNotNull().alias(matched_col))
+    results = []
+    for m, v in zip(matches, views):
+        match = F.when(valid, F.coalesce(f"{m}_last", f"{m}_prev"))
+        if v.ttl_seconds is not None:
+            too_old = F.unix_micros(match["t"]) < F.unix_micros(F.col(_T)) - F.lit(v.ttl_seconds * 1_000_000)
+            match = F.when(~too_old, match)
+        results.append(match.alias(f"{m}_res"))
+    joined = joined.select("*", *results)
+    for m, v in zip(matches, views):
+        out += [F.col(f"{m}_res.f.{c}").alias(c) for c in v.feature_cols]
+        if v.matched_col:
+            out.append(F.col(f"{m}_res").isNotNull().alias(v.matched_col))
     return joined.select(*out)
 
 

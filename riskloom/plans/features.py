@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.time import ts_literal, utc, utc_date
-from riskloom.operators.asof import asof_join, asof_rollup, next_time
+from riskloom.operators.asof import AsOfView, asof_join, asof_join_views, asof_rollup, next_time
 from riskloom.operators.features import (
     fill_missing,
     project_view,
@@ -94,20 +94,19 @@ def historical_features(spine: DataFrame, views: dict, refs: list[str], spine_ti
     """Point-in-time retrieval of ``view:feature`` references for every spine row.
 
     ``views`` maps a view name to ``(FeatureView, source DataFrame)``. Each view is
-    joined as of the spine time independently; the output keeps the spine's columns
-    and adds the bare feature names in reference order.
+    joined as of the spine time independently, all in one as-of pass; the output
+    keeps the spine's columns and adds the bare feature names in reference order.
     """
     resolved = resolve_feature_refs([v for v, _ in views.values()], refs)
-    out = spine
+    sources, keys = [], set()
     for name, (view, source) in views.items():
         wanted = [f for v, f in resolved if v.name == name]
-        if not wanted:
-            continue
-        projected = project_view(source, view)
-        out = asof_join(
-            out, projected, key=view.entity.join_keys[0], spine_time=spine_time,
-            feature_time=view.timestamp_field, feature_cols=wanted,
-        )
+        if wanted:
+            sources.append(AsOfView(project_view(source, view), view.timestamp_field, wanted))
+            keys.add(view.entity.join_keys[0])
+    if len(keys) != 1:
+        raise ValueError("point-in-time retrieval needs views of one entity key")
+    out = asof_join_views(spine, sources, key=keys.pop(), spine_time=spine_time)
     return out.select(*spine.columns, *[f for _, f in resolved])
 
 

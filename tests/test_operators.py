@@ -349,3 +349,17 @@ def test_next_time_crosses_buckets(spark, bucket_seconds):
     got = {(r["k"], since0(r["t"])): (None if r["n"] is None else since0(r["n"]))
            for r in next_time(df, key="k", time_col="t", out_col="n", bucket_seconds=bucket_seconds).collect()}
     assert got == {("a", 1.0): 2.0, ("a", 2.0): 9.0, ("a", 9.0): None, ("b", 5.0): None}
+
+
+def test_asof_join_of_two_sources_equals_two_joins(spark):
+    from riskloom.operators.asof import AsOfView, asof_join_views
+
+    a = spark.createDataFrame([(1, ts(10), 1.0), (1, ts(30), 3.0), (2, ts(5), None)], "k long, t timestamp, x double")
+    b = spark.createDataFrame([(1, ts(20), "p"), (1, ts(20), "q"), (2, ts(50), "r")], "k long, t timestamp, y string")
+    spine = spark.createDataFrame([(0, 1, ts(15)), (1, 1, ts(25)), (2, 2, ts(6)), (3, 2, ts(60)), (4, 3, ts(1))],
+                                  "id long, k long, t timestamp")
+    both = asof_join_views(spine, [AsOfView(a, "t", ["x"], matched_col="ma"), AsOfView(b, "t", ["y"])],
+                           key="k", spine_time="t", bucket_seconds=10)
+    got = {r["id"]: (r["x"], r["ma"], r["y"]) for r in both.collect()}
+    assert got == {0: (1.0, True, None), 1: (1.0, True, "q"), 2: (None, True, None), 3: (None, True, "r"),
+                   4: (None, False, None)}
