@@ -121,10 +121,10 @@ def evaluate_model_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     nets = {v: R.load_network(reg, MODEL_NAME, v) for v in R.versions(reg, MODEL_NAME)}
     rows = spread(training_rows(spark, source_dir))
     wide = rows.select(LABEL, *[logit(n).alias(f"z{v}") for v, n in nets.items()])
-    stacked = wide.select(
+    stacked = storage.checkpointed(wide.select(  # scored once, read by both metrics
         LABEL, F.inline(F.array(*[F.struct(F.lit(v).cast("long").alias("version"), F.col(f"z{v}").alias("z"))
                                   for v in nets]))
-    ).withColumn("p", sigmoid(F.col("z"))).checkpoint()  # scored once, read by both metrics
+    ).withColumn("p", sigmoid(F.col("z"))))
     auc = exact_auc(stacked, "p", LABEL, group="version")
     loss = stacked.groupBy("version").agg(F.avg(log_loss_term(F.col("z"), F.col(LABEL).cast("double"))).alias("log_loss"))
     return auc.join(loss, "version").select("version", "rows", "positives", "auc", "log_loss")
@@ -135,7 +135,7 @@ def binned_auc(scored: DataFrame, score: str, label: str, max_bins: int = 1000)
 
     The scores are read twice (edges, then bins), so they are checkpointed once.
     """
-    scored = scored.select(score, label).checkpoint()
+    scored = storage.checkpointed(scored.select(score, label))
     edges = quantile_edges(scored, score, None, max_bins)
     per_bin = with_bucket(scored, score, None, edges, "bin").groupBy("bin").agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
@@ -161,7 +161,7 @@ def roc_auc_binned_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_decile_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lift table of the prod model: ten equal-size score deciles, highest scores first."""
     _, scored = prod_scored_training_rows(spark, source_dir)
-    scored = scored.checkpoint()  # scored once, read by the overall rate and the deciles
+    scored = storage.checkpointed(scored)  # scored once, read by the overall rate and the deciles
     overall = scored.agg(F.avg(F.when(F.col(LABEL) == 1, 1.0).otherwise(0.0))).first()[0]
     tiles = descending_deciles(scored, "probability", LABEL)
     rate = F.col("positives") / F.col("rows")

@@ -45,7 +45,7 @@ def request_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     The validated rows are checkpointed once (lineage cut, stored in the shared
     checkpoint folder) and feed both the rejects table and the result.
     """
-    validated = validated_requests(spark, source_dir).checkpoint()
+    validated = storage.checkpointed(validated_requests(spark, source_dir))
     write_rejects(validated, storage.fresh_dir(spark, source_dir, "request_rejects"))
     return validated
 
@@ -108,7 +108,7 @@ def write_rejects_once(validated: DataFrame, path: str) -> None:
 def serve_prediction_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The serving job in batch form: validate, score valid requests with prod, log each scored request."""
     version, net = aliased_network(spark, source_dir, PROD)
-    validated = validated_requests(spark, source_dir, keep=("request_id", "received_at")).checkpoint()
+    validated = storage.checkpointed(validated_requests(spark, source_dir, keep=("request_id", "received_at")))
     scored = serve_requests(validated, net, version, storage.fresh_dir(spark, source_dir, "serving"))
     return scored.select("request_id", "position", "model_version", "probability")
 

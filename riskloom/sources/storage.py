@@ -2,7 +2,7 @@
 
 Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``
 (every executor can reach it, so a written table survives a lost executor).
-The folder is read from the session; this module never invents one. Plain file
+The folder is read from the session. Plain file
 operations go through the Hadoop ``FileSystem`` of the session, so any URI the
 cluster can read (hdfs://, s3a://, file:/) works the same way.
 """
@@ -12,29 +12,28 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
-
-
-class StorageNotConfigured(RuntimeError):
-    """Raised when the session names no shared folder to write into."""
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (conf or context)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            root = None
+    """The shared folder named by ``spark.checkpoint.dir`` (conf or context).
+
+    A session that names none gets a folder inside its warehouse, which every
+    executor can reach as well.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise StorageNotConfigured(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
-            "shared by all executors; riskloom writes its tables there"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, so a lost executor costs no rerun of its plan."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def workspace(spark: SparkSession, source_dir: str) -> str:
     """Stable folder for the tables derived from one input folder.
 
