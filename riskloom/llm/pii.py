@@ -95,26 +95,20 @@ def _spans(text: Column, kind: Kind) -> Column:
     """Array of (kind, start, end, score) of the valid matches that score enough; ends are exclusive."""
     pattern = F.lit(kind.pattern)
     holds = F.contains(text, F.lit(kind.needs)) if kind.needs else F.rlike(text, F.lit("[0-9]"))
-    found = F.when(holds, F.arrays_zip(
-        F.split(text, kind.pattern, -1).alias("gap"),
-        F.concat(F.regexp_extract_all(text, pattern, F.lit(0)), F.array(F.lit(None).cast("string"))).alias("match"),
-    ))
-    span = "struct<gap:string,match:string,start:int>"
-    placed = F.aggregate(
-        found,
-        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans")),
-        lambda acc, x: F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
-            F.concat(acc["spans"], F.array(F.struct(
-                F.concat(F.right(x["gap"], F.lit(CONTEXT_CHARS))).alias("gap"), x["match"].alias("match"),
-                (acc["at"] + F.length(x["gap"])).alias("start")))).alias("spans"),
-        ),
-    )["spans"]
+    gaps = F.when(holds, F.split(text, kind.pattern, -1))  # one more than there are matches
+    matches = F.when(holds, F.regexp_extract_all(text, pattern, F.lit(0)))
+    ends = F.aggregate(
+        F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0))),
+        F.array().cast("array<int>"),
+        lambda acc, n: F.array_append(acc, n + F.coalesce(F.get(acc, F.size(acc) - 1), F.lit(0))),
+    )
+    placed = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), ends.alias("end"))
     valid = F.filter(placed, lambda s: s["match"].isNotNull() & kind.valid(s["match"]))
     scored = F.transform(valid, lambda s: F.struct(
-        F.lit(kind.name).alias("kind"), s["start"].alias("start"),
-        (s["start"] + F.length(s["match"])).alias("end"),
-        (F.lit(kind.score) + F.when(F.rlike(F.lower(s["gap"]), F.lit(kind.context)), 0.3).otherwise(0.0)).alias("score"),
+        F.lit(kind.name).alias("kind"), (s["end"] - F.length(s["match"])).alias("start"), s["end"].alias("end"),
+        (F.lit(kind.score)
+         + F.when(F.rlike(F.lower(F.right(s["gap"], F.lit(CONTEXT_CHARS))), F.lit(kind.context)), 0.3).otherwise(0.0)
+         ).alias("score"),
     ))
     return F.coalesce(F.filter(scored, lambda s: s["score"] >= MIN_SCORE),
                       F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>"))
