@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, packing, pii, token_counts
+from riskloom.llm import bpe, near_documents, packing, pii, token_counts
 
 CONTEXT_TOKENS = 4096
 
@@ -65,3 +65,8 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(joined(F.filter("pii", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
         joined(F.col("pii")).alias("spans"),
     )
+
+
+def near_document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate classes of all documents: five-word runs, Jaccard similarity of 0.8 or more."""
+    return near_documents.near_duplicate_documents(table(spark, source_dir, "documents"))
