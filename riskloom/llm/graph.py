@@ -7,12 +7,18 @@ and no pair of rows is written out: tasks return at most one link per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import groups
 from riskloom.sources.storage import checkpointed
 
+Similar = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
+
 
 def shared_keys(rows: DataFrame, key: str = "key", node: str = "node") -> DataFrame:
     """The rows whose key occurs with at least two different nodes, each once."""
@@ -44,6 +50,49 @@ def smallest_linked(linked: np.ndarray, left: np.ndarray, right: np.ndarray) ->
         left, right = new_left, new_right
 
 
+def _link_rows(linked: np.ndarray, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """One row per linked node: the smallest node it reaches here and the documents it is linked to."""
+    a, b = left["node"].to_numpy(), right["node"].to_numpy()
+    low_a, low_b = smallest_linked(linked, a, b)
+    out = pd.DataFrame({"node": a, "root": low_a, "n_links": linked @ right["copies"].to_numpy()})
+    if right is not left:
+        out = pd.concat([out, pd.DataFrame(
+            {"node": b, "root": low_b, "n_links": linked.T @ left["copies"].to_numpy()})])
+    return out[out["n_links"] > 0]
+
+
+def _compare(frames: Iterator[pd.DataFrame], similar: Similar) -> Iterator[pd.DataFrame]:
+    """Apply ``similar(left, right)``, a matrix of links, to the two blocks of every group."""
+    held: list[pd.DataFrame] = []
+    for group in groups(frames, ["key", "lo", "hi"]):
+        if len(group) < 2:
+            continue
+        lo, hi = group["lo"].iloc[0], group["hi"].iloc[0]
+        left = group if lo == hi else group[group["block"] == lo]
+        right = left if lo == hi else group[group["block"] == hi]
+        linked = similar(left, right)
+        if lo == hi:
+            np.fill_diagonal(linked, False)
+        if linked.any():
+            held.append(_link_rows(linked, left, right))
+        if len(held) > 500:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
+def compare_in_blocks(rows: DataFrame, similar: Similar, block_rows: int) -> DataFrame:
+    """Compare all rows that share ``key``: ``node``, ``root`` and ``n_links`` of every linked row.
+
+    ``rows`` has ``key``, ``node``, ``copies`` (rows it stands for) and what
+    ``similar(left, right)`` needs to return the matrix of links between two
+    blocks. Sum ``n_links`` by node; node and root are links for components.
+    """
+    return deal_in_blocks(rows, "key", "node", block_rows).mapInPandas(
+        lambda frames: _compare(frames, similar), "node long, root long, n_links long")
+
+
 def connected_components(links: DataFrame, a: str = "node", b: str = "root") -> DataFrame:
     """(node, component) for every node with a link: the smallest node it is connected to.
 

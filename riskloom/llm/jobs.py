@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, near_documents, packing, pii, token_counts
+from riskloom.llm import bpe, near_documents, near_vectors, packing, pii, token_counts
 
 CONTEXT_TOKENS = 4096
 
@@ -70,3 +70,8 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents: five-word runs, Jaccard similarity of 0.8 or more."""
     return near_documents.near_duplicate_documents(table(spark, source_dir, "documents"))
+
+
+def near_vector_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate classes of all embeddings with equal labels: cosine of 0.98 or more."""
+    return near_vectors.near_duplicate_vectors(table(spark, source_dir, "embeddings"))

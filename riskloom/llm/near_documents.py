@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import RollingHash, groups, mix, word_bounds
-from riskloom.llm.graph import connected_components, deal_in_blocks, shared_keys, smallest_linked
+from riskloom.llm.batches import RollingHash, mix, word_bounds
+from riskloom.llm.graph import compare_in_blocks, connected_components, shared_keys
 from riskloom.sources.storage import checkpointed
 
 TREES, DEPTH = 16, 8
@@ -65,38 +65,6 @@ def minhash(hashes: np.ndarray) -> bytes:
     return (mix(smallest.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
-def _link_rows(linked: np.ndarray, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """One row per linked node: the smallest node it reaches here and the documents it is linked to."""
-    a, b = left["node"].to_numpy(), right["node"].to_numpy()
-    low_a, low_b = smallest_linked(linked, a, b)
-    out = pd.DataFrame({"node": a, "root": low_a, "n_links": linked @ right["copies"].to_numpy()})
-    if right is not left:
-        out = pd.concat([out, pd.DataFrame(
-            {"node": b, "root": low_b, "n_links": linked.T @ left["copies"].to_numpy()})])
-    return out[out["n_links"] > 0]
-
-
-def _compare(frames: Iterator[pd.DataFrame], similar) -> Iterator[pd.DataFrame]:
-    """Apply ``similar(left, right)``, a matrix of links, to the two blocks of every group."""
-    held: list[pd.DataFrame] = []
-    for group in groups(frames, ["key", "lo", "hi"]):
-        if len(group) < 2:
-            continue
-        lo, hi = group["lo"].iloc[0], group["hi"].iloc[0]
-        left = group if lo == hi else group[group["block"] == lo]
-        right = left if lo == hi else group[group["block"] == hi]
-        linked = similar(left, right)
-        if lo == hi:
-            np.fill_diagonal(linked, False)
-        if linked.any():
-            held.append(_link_rows(linked, left, right))
-        if len(held) > 500:
-            yield pd.concat(held)
-            held = []
-    if held:
-        yield pd.concat(held)
-
-
 def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of every left with every right set."""
     values = np.concatenate([*left, *right])
@@ -169,9 +137,7 @@ def near_duplicate_documents(
             equal += a[:, i, None] == b[None, :, i]
         return equal >= (threshold - _MARGIN) * a.shape[1]
 
-    link = "node long, root long, n_links long"
-    close = deal_in_blocks(met, "key", "node", BLOCK_ROWS).mapInPandas(lambda f: _compare(f, similar_signatures), link)
-    clusters = connected_components(close)
+    clusters = connected_components(compare_in_blocks(met, similar_signatures, BLOCK_ROWS))
 
     @F.pandas_udf("key binary, ngrams binary")
     def ngrams(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -195,8 +161,7 @@ def near_duplicate_documents(
         sizes = np.array([len(s) for s in a])[:, None] + np.array([len(s) for s in b])[None, :]
         return common / (sizes - common) >= threshold
 
-    links = checkpointed(
-        deal_in_blocks(found, "key", "node", BLOCK_ROWS).mapInPandas(lambda f: _compare(f, similar_sets), link))
+    links = checkpointed(compare_in_blocks(found, similar_sets, BLOCK_ROWS))
     components = connected_components(links)
     linked = (classes.join(components, "node", "left").join(
         links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
