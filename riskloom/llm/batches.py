@@ -6,6 +6,7 @@ group, whose size the caller bounds) in memory.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -29,6 +30,31 @@ def by_size(frames: Iterable[pd.DataFrame], column: str, chars: int = WORK_CHARS
                 yield pdf.iloc[a:b]
 
 
+def pieces_by_size(texts: Iterable[str | None], chars: int = WORK_CHARS) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """(row numbers, texts) runs of about ``chars`` characters; longer texts come in pieces cut at spaces.
+
+    Null and empty texts are left out.
+    """
+    owners: list[int] = []
+    pieces: list[str] = []
+    size = 0
+    for i, text in enumerate(texts):
+        start = 0
+        while text and start < len(text):
+            end = start + chars
+            if end < len(text) and (space := text.find(" ", end, end + 1000)) >= 0:
+                end = space
+            owners.append(i)
+            pieces.append(text[start:end])
+            size += len(pieces[-1])
+            start = end
+            if size >= chars:
+                yield np.array(owners), pieces
+                owners, pieces, size = [], [], 0
+    if owners:
+        yield np.array(owners), pieces
+
+
 def groups(frames: Iterable[pd.DataFrame], keys: Sequence[str]) -> Iterator[pd.DataFrame]:
     """Whole groups of equal ``keys`` from a partition sorted by them, across batch borders."""
     held: list[pd.DataFrame] = []
@@ -81,6 +107,25 @@ class RollingHash:
         return mix((self._sums[ends] - self._sums[starts]) * self._shift[starts] + (ends - starts).astype(np.uint64))
 
 
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
+
+
+class Words:
+    """The words (runs of letters, lower case) of several texts as arrays.
+
+    ``owner`` is the number of the word's text. In ``hashes`` every word has one
+    space on either side: ``start`` and ``end`` enclose the word alone.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        cleaned = [_NOT_LETTERS.sub(" ", text.lower()) for text in texts]
+        joined = " " + "  ".join(cleaned) + " "
+        self.hashes = RollingHash(joined)
+        self.start, self.end = word_bounds(self.hashes.codes, self.hashes.codes != ord(" "))
+        text_ends = np.cumsum([len(c) + 2 for c in cleaned])
+        self.owner = np.searchsorted(text_ends, self.start, side="right")
+
+
 def word_bounds(codes: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs where ``in_word`` (one flag per code point) holds."""
     edge = np.diff(np.concatenate(([False], in_word, [False])).astype(np.int8))

@@ -13,7 +13,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, near_documents, near_vectors, packing, pii, token_counts
+from riskloom.llm import (
+    bpe,
+    language_id,
+    lines,
+    near_documents,
+    near_vectors,
+    packing,
+    pii,
+    token_counts,
+    top_k,
+    toxicity,
+)
 
 CONTEXT_TOKENS = 4096
 
@@ -69,9 +80,53 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents: five-word runs, Jaccard similarity of 0.8 or more."""
-    return near_documents.near_duplicate_documents(table(spark, source_dir, "documents"))
+    classes = near_documents.near_duplicate_documents(table(spark, source_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links")
 
 
 def near_vector_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate classes of all embeddings with equal labels: cosine of 0.98 or more."""
     return near_vectors.near_duplicate_vectors(table(spark, source_dir, "embeddings"))
+
+
+def repeated_line_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, its number of lines and which of them repeat an earlier line of the corpus."""
+    documents = table(spark, source_dir, "documents").select("doc_id", "text")
+    repeated = lines.repeated_lines(documents).select(F.col("doc_id").alias("id"), "text_hash", "positions")
+    own = documents.select("doc_id", F.xxhash64("text").alias("hash"), F.size(F.split("text", "\n")).alias("n_lines"))
+    none = F.array().cast("array<int>")
+    return own.join(
+        repeated, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash")), "left"
+    ).select("doc_id", F.greatest("n_lines", F.lit(0)).cast("long").alias("n_lines"),
+             F.coalesce(F.size(F.coalesce("positions", none)), F.lit(0)).cast("long").alias("n_repeated"),
+             F.coalesce("positions", none).alias("repeated_lines"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth vector, over components in 64ths."""
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
+    usable = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    scaled = vectors.where(usable).select("vec_id", F.transform("v", lambda x: F.floor(x * 64)).alias("vector"))
+    return top_k.search_top_k(scaled, scaled.where("vec_id % 20 = 0"), 20)
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, by checksum of the id, that no model learns labels from (null without an id)."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the documents that are not held out."""
+    documents = table(spark, source_dir, "documents")
+    model = language_id.train_language_model(documents.where(~_held_out()))
+    return language_id.identify_language(documents, model).select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of documents that are not held out."""
+    documents, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    model = toxicity.train_toxicity_model(documents.where(~_held_out()), labels.where(~_held_out()))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -27,6 +27,7 @@ from riskloom.sources.storage import checkpointed
 TREES, DEPTH = 16, 8
 RECALL = 0.999
 BLOCK_ROWS = 512
+_NO_ID = -(1 << 63)
 _MARGIN = 0.15
 """A signature of 128 hashes puts a pair this far below its similarity about once in 100,000 times."""
 
@@ -88,12 +89,12 @@ def near_duplicate_documents(
     documents: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = RECALL,
     doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``n_links`` of every document.
+    """``doc_id``, ``class_id``, ``n_links``, ``kept`` and ``text_hash`` of every document.
 
     Documents are linked when the Jaccard similarity of their sets of ``n``-word
     runs is at least ``threshold``; ``n_links`` counts the other documents linked
     directly, copies included, and ``class_id`` is the smallest id reachable by
-    links. A text with fewer than ``n`` words is one run. A null text, or one
+    links, and ``kept`` marks that document. A text with fewer than ``n`` words is one run. A null text, or one
     without words, links with nothing.
 
     Every input row gives one row; repeated rows are copies of each other. Null
@@ -118,10 +119,9 @@ def near_duplicate_documents(
                              .select("doc_id", "text_hash", "d.*"))
     classes = checkpointed(
         described.where("key IS NOT NULL").groupBy("key")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("r"),
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("r"),
              F.first("signature").alias("signature"))
-        .select(F.monotonically_increasing_id().alias("node"), F.col("key").alias("class_key"), "copies", "signature",
-                "r.doc_id", "r.text_hash")
+        .select(F.monotonically_increasing_id().alias("node"), F.col("key").alias("class_key"), "copies", "signature", "r")
     )
 
     def prefixes(tree: int):
@@ -148,8 +148,8 @@ def near_duplicate_documents(
                 "ngrams": [ngram_hashes(t, n).tobytes() for t in texts],
             })
 
-    members = clusters.join(classes.select("node", "copies", "class_key", F.col("doc_id").alias("id"),
-                                           F.col("text_hash").alias("hash")), "node")
+    members = clusters.join(classes.select("node", "copies", "class_key", F.col("r.doc_id").alias("id"),
+                                           F.col("r.text_hash").alias("hash")), "node")
     found = rows.join(members, (F.col("text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id")))
     found = (found.select("node", F.col("component").alias("cluster"), "copies", "class_key", ngrams("text").alias("g"))
              .where("g.key = class_key").dropDuplicates(["node"])
@@ -165,11 +165,22 @@ def near_duplicate_documents(
     components = connected_components(links)
     linked = (classes.join(components, "node", "left").join(
         links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .select("class_key", "copies", "doc_id", F.coalesce("component", "node").alias("component"),
+        .select("class_key", "copies", "r", F.coalesce("component", "node").alias("component"),
                 F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    first = linked.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    result = linked.join(first, "component").select(
-        "class_key", "class_id", (F.col("n_links") + F.col("copies") - 1).alias("n_links"))
+    result = linked.join(linked.groupBy("component").agg(F.min("r").alias("first")), "component").select(
+        "class_key", "first", (F.col("n_links") + F.col("copies") - 1).alias("n_links"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     return described.join(result, F.col("key") == F.col("class_key"), "left").select(
-        "doc_id", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        "doc_id", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce(is_first, F.lit(True)).alias("kept"), "text_hash")
+
+
+def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """One document of each near-duplicate class, the one with the smallest id; all columns stay.
+
+    Rows alike in id and text become one row.
+    """
+    kept = near_duplicate_documents(documents, doc_id=doc_id, text=text, **options).where("kept").select(
+        F.coalesce("doc_id", F.lit(_NO_ID)).alias("__id"), F.col("text_hash").alias("__hash")).distinct()
+    keyed = documents.withColumns({"__id": F.coalesce(doc_id, F.lit(_NO_ID)), "__hash": F.xxhash64(text)})
+    return keyed.join(kept, ["__id", "__hash"]).dropDuplicates(["__id", "__hash"]).select(*documents.columns)
