@@ -70,7 +70,7 @@ def encode_documents(
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_chunks = 1 + int(size) // chunk_bytes
     dealt = rows.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).alias("chunk"), "text", "doc_id")
-    dealt = dealt.repartition(n_chunks, "chunk")
+    dealt = dealt.repartition("chunk")
 
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, id_type, last, ids = byte_encoding(ranks), _id_type(ranks), None, b""
@@ -93,8 +93,8 @@ def encode_documents(
         return pa.table({"doc_id": documents["doc_id"],
                          "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(values))})
 
-    words = dealt.sortWithinPartitions("chunk").select("chunk", "text").mapInArrow(
-        _distinct_words, "chunk long, word string")
+    # The same columns as below, so that Spark shuffles the documents once for both uses.
+    words = dealt.sortWithinPartitions("chunk").mapInArrow(_distinct_words, "chunk long, word string")
     encoded = words.repartition("word").sortWithinPartitions("word").mapInPandas(
         encode_words, "chunk long, word string, ids binary")
     id_kind = rows.schema["doc_id"].dataType.simpleString()
