@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Text that counts as a number: a JSON number as written, or a string holding only a decimal number.
@@ -22,8 +22,19 @@ def path(*keys: str) -> str:
 
 
 def parse(body: Column) -> Column:
-    """Parse text to VARIANT; NULL when it is not valid JSON (including cut-off text)."""
-    return F.try_parse_json(body)
+    """Parse text to VARIANT; NULL when it is not exactly one valid JSON value.
+
+    The parser stops after the first value and would accept whatever follows it.
+    So the body is parsed as the first of two array elements, of which the second
+    is a checksum that no body can hold of itself. A repeated key is valid; its
+    last value counts.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64(body)
+    pair = as_array(F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]"))))
+    return F.when((F.size(pair) == 2) & (F.try_variant_get(pair[1], "$", "long") == mark), pair[0])
 
 
 def as_array(v: Column) -> Column:

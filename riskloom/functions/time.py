@@ -28,10 +28,6 @@ def ts_literal(ts: str) -> Column:
     return F.lit(utc(ts)).cast("timestamp")
 
 
-def epoch_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -86,6 +86,11 @@ class ModelRegistry:
             return self.spark.createDataFrame([], MODEL_ALIASES)
         return self.spark.read.schema(MODEL_ALIASES).parquet(self.aliases_path)
 
+    def copy_from(self, registry: DataFrame, aliases: DataFrame) -> None:
+        """Start with the versions and alias assignments of other tables."""
+        registry.write.mode("append").parquet(self.versions_path)
+        aliases.write.mode("append").parquet(self.aliases_path)
+
     def register(self, model_name: str, net: Network, run_id: str | None = None) -> int:
         """Add the network as the model's next version and return that version."""
         taken = versions(self.registry(), model_name)

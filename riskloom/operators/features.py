@@ -91,9 +91,9 @@ def _is_fractional(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType))
 
 
-def feature_vector(df: DataFrame, order: Sequence[str], name: str = "features") -> Column:
+def feature_vector(order: Sequence[str]) -> Column:
     """Pack columns in a fixed order as ``array<float>``."""
-    return F.array(*[F.col(c).cast("float") for c in order]).alias(name)
+    return F.array(*[F.col(c).cast("float") for c in order])
 
 
 # --- bureau-style rollups ----------------------------------------------------

@@ -1,9 +1,8 @@
 """Newest row per key: the online-store snapshot and its incremental upsert.
 
-"Newest" is found with ``max(struct(time, ties..., payload))`` in a hash
-aggregate rather than ``row_number()`` over a window: the aggregate combines on
-the map side, so a key with millions of revisions costs one partial row per
-task instead of one sorted partition.
+"Newest" is found with the aggregate ``max(struct(time, ties..., payload))`` rather
+than ``row_number()`` over a window: it combines on the map side, so a key with
+millions of revisions costs one partial row per task instead of one partition.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from riskloom.operators import logs as L
 from riskloom.plans.recipe import MODEL_FEATURES
 from riskloom.sources import storage
 from riskloom.sources.log_table import PARTITION_COLS, PredictionLogTable
-from riskloom.sources.tables import read_table, spread
+from riskloom.sources.tables import read_table
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def log_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The queued messages, spread over the cluster before bodies are parsed."""
-    return spread(read_table(spark, source_dir, "log_messages"))
+    """The queued messages."""
+    return read_table(spark, source_dir, "log_messages")
 
 
 def decoded_messages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,14 +69,14 @@ def ingest_messages(table: PredictionLogTable, messages: DataFrame) -> None:
     Idempotent: messages already in the table are skipped, so reruns and
     redeliveries add nothing.
     """
-    decoded = L.decode_messages(distinct_messages(messages))
-    table.append(log_rows(decoded), partitions=message_partitions(messages))
+    decoded = storage.checkpointed(L.decode_messages(distinct_messages(messages)))  # parsed once for both tables
+    table.append(log_rows(decoded), partitions=message_partitions(decoded))
     table.append_rejects(rejected_messages(decoded))
 
 
-def log_table(spark: SparkSession, path: str, files_per_day: int | None = 8) -> PredictionLogTable:
-    """The prediction-log table at ``path``; use ``files_per_day=None`` for small streaming batches."""
-    return PredictionLogTable(spark, path, MODEL_FEATURES, files_per_day=files_per_day)
+def log_table(spark: SparkSession, path: str) -> PredictionLogTable:
+    """The prediction-log table at ``path``."""
+    return PredictionLogTable(spark, path, MODEL_FEATURES)
 
 
 def ingest_prediction_logs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,8 +96,9 @@ def log_date_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 def prediction_log_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the log rows to a fresh folder, read it back and count rows per partition directory."""
     path = storage.fresh_dir(spark, source_dir, "prediction_log_sink")
-    ingest_messages(log_table(spark, path), log_messages(spark, source_dir))
-    if not storage.exists(spark, path):
+    table = log_table(spark, path)
+    ingest_messages(table, log_messages(spark, source_dir))
+    if not table.exists():
         return spark.createDataFrame([], "year int, month int, day int, rows bigint")
     back = spark.read.parquet(path)  # partition values are read back as integers
     return back.groupBy(*PARTITION_COLS).agg(F.count(F.lit(1)).alias("rows")).select(

@@ -1,7 +1,6 @@
 """Model jobs: split, scaler, training, scoring of the training rows, evaluation, drift.
 
-The training rows are those of :func:`riskloom.plans.features.build_training_set`,
-reused while the input tables are unchanged (:func:`riskloom.plans.features.training_rows`).
+The training rows are those of :func:`riskloom.plans.features.build_training_set`.
 Registered versions come from the ``model_registry`` and ``model_aliases`` tables
 next to the inputs; a newly trained model is registered in this library's own
 registry under the shared workspace.
@@ -17,9 +16,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.time import utc_date
 from riskloom.model import registry as R
-from riskloom.model.network import init_network, log_loss_term, logit, sigmoid
+from riskloom.model.network import Network, init_network, log_loss_term, logit, sigmoid
 from riskloom.model.pipeline import CreditRiskModel
 from riskloom.model.training import Adam, fit_scaler, loss_and_gradient, scaler_frame, train_full_batch
+from riskloom.operators.features import feature_vector
 from riskloom.operators.ranking import (
     bucketize,
     descending_deciles,
@@ -30,12 +30,12 @@ from riskloom.operators.ranking import (
 )
 from riskloom.operators.split import stratified_split as split_rows
 from riskloom.plans.features import TRAINING_SET_SQL as _TRAINING_SET_SQL
-from riskloom.plans.features import training_rows
+from riskloom.plans.features import build_training_set
 from riskloom.plans.logs import LOG_FLATTEN_SQL as LOG_FLATTEN_SQL_REF
 from riskloom.plans.logs import log_flatten
 from riskloom.plans.recipe import KEY, LABEL, MODEL_FEATURES, MODEL_NAME
 from riskloom.sources import snapshots, storage
-from riskloom.sources.tables import read_table, spread
+from riskloom.sources.tables import read_table
 
 PROD = "prod"
 SHADOW = "shadow"
@@ -50,9 +50,9 @@ def registered_network(spark: SparkSession, source_dir: str, version: int):
     return R.load_network(reg, MODEL_NAME, version)
 
 
-def aliased_network(spark: SparkSession, source_dir: str, alias: str = PROD):
-    """Resolve an alias once and load the version it names."""
-    reg, aliases = given_registry(spark, source_dir)
+def aliased_network(spark: SparkSession, source_dir: str, alias: str = PROD, registry: R.ModelRegistry | None = None):
+    """Resolve an alias once and load the version it names, from ``registry`` or else the input tables."""
+    reg, aliases = (registry.registry(), registry.aliases()) if registry else given_registry(spark, source_dir)
     version = R.resolve_version(aliases, MODEL_NAME, alias)
     return version, R.load_network(reg, MODEL_NAME, version)
 
@@ -67,23 +67,22 @@ def resolve_model_alias(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-feature mean and population deviation of the training rows (zero deviation -> 1)."""
-    return scaler_frame(training_rows(spark, source_dir), MODEL_FEATURES)
+    return scaler_frame(build_training_set(spark, source_dir), MODEL_FEATURES)
 
 
 def standardize_features(spark: SparkSession, source_dir: str, version: int = 2) -> DataFrame:
     """The standardized vector of each training row under a registered version's scaler."""
     net = registered_network(spark, source_dir, version)
-    rows = training_rows(spark, source_dir)
-    z = F.array(*[
-        (F.col(f).cast("float").cast("double") - F.lit(float(net.mean[i]))) / F.lit(float(net.scale[i]))
-        for i, f in enumerate(net.feature_order)
-    ])
+    rows = build_training_set(spark, source_dir)
+    rows = rows.select(KEY, LABEL, feature_vector(net.feature_order).alias("x"))
+    z = F.array(*[(F.col("x")[i].cast("double") - F.lit(float(m))) / F.lit(float(s))
+                  for i, (m, s) in enumerate(zip(net.mean, net.scale))])
     return rows.select(KEY, LABEL, z.alias("z"))
 
 
 def training_feature_quantiles_approx(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of each training feature (bounded sketches)."""
-    rows = training_rows(spark, source_dir)
+    rows = build_training_set(spark, source_dir)
     aggs = [F.percentile_approx(F.col(f).cast("double"), [0.01, 0.5, 0.99], accuracy).alias(f"q{i}")
             for i, f in enumerate(MODEL_FEATURES)]
     stacked = F.array(*[
@@ -99,14 +98,14 @@ def training_feature_quantiles_approx(spark: SparkSession, source_dir: str, accu
 def mlp_logits(spark: SparkSession, source_dir: str, version: int = 3) -> DataFrame:
     """Logit and probability of each training row under a registered version's fixed weights."""
     net = registered_network(spark, source_dir, version)
-    rows = spread(training_rows(spark, source_dir))
+    rows = build_training_set(spark, source_dir)
     scored = rows.select(KEY, LABEL, logit(net).alias("logit"))
     return scored.withColumn("probability", sigmoid(F.col("logit")))
 
 
 def prod_scored_training_rows(spark: SparkSession, source_dir: str) -> tuple[int, DataFrame]:
     version, net = aliased_network(spark, source_dir, PROD)
-    rows = spread(training_rows(spark, source_dir))
+    rows = build_training_set(spark, source_dir)
     scored = rows.select(LABEL, logit(net).alias("logit")).withColumn("probability", sigmoid(F.col("logit")))
     return version, scored
 
@@ -119,7 +118,7 @@ def evaluate_model_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     reg, _ = given_registry(spark, source_dir)
     nets = {v: R.load_network(reg, MODEL_NAME, v) for v in R.versions(reg, MODEL_NAME)}
-    rows = spread(training_rows(spark, source_dir))
+    rows = build_training_set(spark, source_dir)
     wide = rows.select(LABEL, *[logit(n).alias(f"z{v}") for v, n in nets.items()])
     stacked = storage.checkpointed(wide.select(  # scored once, read by both metrics
         LABEL, F.inline(F.array(*[F.struct(F.lit(v).cast("long").alias("version"), F.col(f"z{v}").alias("z"))
@@ -188,7 +187,7 @@ def calibration_by_bin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def split_training_rows(spark: SparkSession, source_dir: str, seed: int = 42, fraction: float = 0.2) -> DataFrame:
     """Write the training rows with their split membership and return the table as read back."""
-    rows = training_rows(spark, source_dir)
+    rows = build_training_set(spark, source_dir)
     path = f"{storage.workspace(spark, source_dir)}/training_split"
     return snapshots.replace_versioned(split_rows(rows, LABEL, fraction, seed), path)
 
@@ -198,7 +197,19 @@ def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return split_training_rows(spark, source_dir).groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def train_credit_model(spark: SparkSession, source_dir: str, epochs: int = 10, seed: int = 42) -> DataFrame:
+def own_registry(spark: SparkSession, source_dir: str) -> R.ModelRegistry:
+    """The registry that training writes to unless it is given another."""
+    return R.ModelRegistry(spark, f"{storage.workspace(spark, source_dir)}/registry")
+
+
+def check_saved_model(path: str, net: Network) -> None:
+    """Raise unless the model saved at ``path`` has exactly the parameters of ``net``."""
+    if CreditRiskModel.load(path).network.to_record() != net.to_record():
+        raise RuntimeError(f"the model saved at {path} differs from the trained one")
+
+
+def train_credit_model(spark: SparkSession, source_dir: str, epochs: int = 10, seed: int = 42,
+                       registry: R.ModelRegistry | None = None) -> DataFrame:
     """Train the network end to end and return the per-epoch history.
 
     Training set -> stratified split (persisted) -> scaler on the train split ->
@@ -207,10 +218,10 @@ def train_credit_model(spark: SparkSession, source_dir: str, epochs: int = 10, s
     the ``prod`` alias pointing at it and the last validation AUC recorded.
     """
     split = split_training_rows(spark, source_dir, seed)
-    train = spread(split.where(F.col("split") == "train").select(*MODEL_FEATURES, LABEL)).persist(
+    train = split.where(F.col("split") == "train").select(*MODEL_FEATURES, LABEL).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    val = spread(split.where(F.col("split") == "validation").select(*MODEL_FEATURES, LABEL)).persist(
+    val = split.where(F.col("split") == "validation").select(*MODEL_FEATURES, LABEL).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     mean, scale = fit_scaler(train, MODEL_FEATURES)
@@ -232,18 +243,14 @@ def train_credit_model(spark: SparkSession, source_dir: str, epochs: int = 10, s
     run_id = uuid.uuid4().hex
     model_path = f"{ws}/models/{run_id}"
     CreditRiskModel(net).write().overwrite().save(model_path)
-    reloaded = CreditRiskModel.load(model_path)
-    # Every training row scored by the trained and the reloaded model in one pass.
-    both = spread(split.select(*MODEL_FEATURES)).select(logit(net).alias("a"), logit(reloaded.network).alias("b"))
-    if not both.where(~F.col("a").eqNullSafe(F.col("b"))).isEmpty():
-        raise RuntimeError("reloaded model does not score like the trained one")
-    reg = R.ModelRegistry(spark, f"{ws}/registry")
+    check_saved_model(model_path, net)
+    reg = registry or own_registry(spark, source_dir)
     version = reg.register(MODEL_NAME, net, run_id=run_id)
     reg.set_alias(MODEL_NAME, PROD, version)
     spark.createDataFrame(
         [(MODEL_NAME, version, run_id, "val_auc", val_aucs[-1])],
         "model_name string, version long, run_id string, metric string, value double",
-    ).write.mode("append").parquet(f"{ws}/registry/metrics")
+    ).write.mode("append").parquet(f"{reg.path}/metrics")
     history = [(e + 1, float(losses[e]), val_aucs[e]) for e in range(epochs)]
     return spark.createDataFrame(history, "epoch int, train_loss double, val_auc double")
 
@@ -254,7 +261,7 @@ def warm_start_training(spark: SparkSession, source_dir: str, version: int = 4,
     Row ``steps + 1`` holds the loss after the last update.
     """
     net = registered_network(spark, source_dir, version)
-    rows = spread(training_rows(spark, source_dir).select(*MODEL_FEATURES, LABEL)).persist(
+    rows = build_training_set(spark, source_dir).select(*MODEL_FEATURES, LABEL).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     net, losses = train_full_batch(rows, net, MODEL_FEATURES, LABEL, steps=steps, optimizer=Adam())
@@ -314,7 +321,7 @@ def population_stability(reference: DataFrame, serving: DataFrame, features, per
 
 def feature_drift_psi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily PSI of each logged input feature against the training rows."""
-    reference = training_rows(spark, source_dir)
+    reference = build_training_set(spark, source_dir)
     serving = log_flatten(spark, source_dir).withColumn("day", utc_date(F.col("event_time")))
     return population_stability(reference, serving, MODEL_FEATURES, "day").select("day", "feature", "psi", "serving_rows")
 

@@ -12,6 +12,9 @@ from riskloom.plans.recipe import AS_OF, DAYS_EMPLOYED_SENTINEL, KEY
 from riskloom.sources.tables import read_table
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def column_profile(df: DataFrame, source: str, sentinels: dict[str, object] | None = None) -> DataFrame:
     """Rows, NULLs and special values per column, computed in one aggregate pass.
 
@@ -27,7 +30,7 @@ def column_profile(df: DataFrame, source: str, sentinels: dict[str, object] | No
         if f.name in sentinels:
             special = F.count_if(F.coalesce(c == F.lit(sentinels[f.name]), F.lit(False)))
         elif isinstance(f.dataType, T.StringType):
-            special = F.count_if(c.isNotNull() & ((c == F.lit("")) | (F.trim(c) != c)))
+            special = F.count_if(c.isNotNull() & ((c == F.lit("")) | (F.trim(c, F.lit(WHITE_SPACE)) != c)))
         else:
             special = F.lit(0).cast("long")
         aggs.append(special.alias(f"s__{f.name}"))
@@ -63,7 +66,7 @@ def credit_status_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = F.col("CREDIT_ACTIVE")
     return bureau.groupBy(raw.alias("raw_status")).agg(F.count(F.lit(1)).alias("rows")).select(
         "raw_status",
-        F.lower(F.trim(F.col("raw_status"))).alias("normalized"),
+        F.lower(F.trim(F.col("raw_status"), F.lit(WHITE_SPACE))).alias("normalized"),
         "rows",
         F.coalesce(F.col("raw_status") == F.lit("Active"), F.lit(False)).alias("counts_as_active"),
     )
@@ -117,8 +120,8 @@ def bureau_rereported_credits(spark: SparkSession, source_dir: str) -> DataFrame
         F.min_by("CREDIT_ACTIVE", order).alias("first_status"),
         F.max_by("CREDIT_ACTIVE", order).alias("latest_status"),
     )
-    norm_first = F.lower(F.trim(F.col("first_status")))
-    norm_last = F.lower(F.trim(F.col("latest_status")))
+    norm_first = F.lower(F.trim(F.col("first_status"), F.lit(WHITE_SPACE)))
+    norm_last = F.lower(F.trim(F.col("latest_status"), F.lit(WHITE_SPACE)))
     return agg.where(F.col("reports") >= 2).select(
         "SK_ID_BUREAU", KEY, "reports", "first_status", "latest_status",
         (~norm_first.eqNullSafe(norm_last)).alias("status_changed"),

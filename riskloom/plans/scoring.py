@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.time import utc, utc_date
 from riskloom.model.network import Network, logit, sigmoid
+from riskloom.model.registry import ModelRegistry
 from riskloom.operators.features import fill_missing
 from riskloom.operators.latest import latest_per_key
 from riskloom.operators.logs import encode_message
@@ -25,14 +26,14 @@ from riskloom.operators.requests import (
 from riskloom.plans.features import BUREAU_FEATURES_SQL as BUREAU_FEATURES_SQL_REF
 from riskloom.plans.features import ONLINE_SNAPSHOT_SQL as ONLINE_SNAPSHOT_SQL_REF
 from riskloom.plans.features import application_feature_rows, bureau_rollup, online_store
-from riskloom.plans.modeling import PROD, SHADOW, aliased_network, network_sql
+from riskloom.plans.modeling import PROD, SHADOW, aliased_network, given_registry, network_sql, train_credit_model
 from riskloom.plans.recipe import APPLICATION_FEATURES, AS_OF, BUREAU_FEATURES, KEY, MODEL_FEATURES, MODEL_NAME
 from riskloom.sources import snapshots, storage
-from riskloom.sources.tables import read_table, spread
+from riskloom.sources.tables import read_table
 
 def requests_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scoring requests, spread over the cluster before bodies are parsed."""
-    return spread(read_table(spark, source_dir, "prediction_requests"))
+    """The scoring requests."""
+    return read_table(spark, source_dir, "prediction_requests")
 
 
 def validated_requests(spark: SparkSession, source_dir: str, keep=("request_id",)) -> DataFrame:
@@ -83,28 +84,25 @@ def append_new_rows(rows: DataFrame, path: str, keys) -> None:
     rows.write.mode("append").parquet(path)
 
 
-def append_new_messages(messages: DataFrame, path: str) -> None:
-    """Append messages whose request id is not yet in the message table."""
-    append_new_rows(messages, path, ["request_id"])
+def serve_requests(validated: DataFrame, net: Network, version: int, out_dir: str, batch_id: int = 0) -> DataFrame:
+    """Score one batch of valid requests: write rejects, scored items and one log message per scored request.
 
-
-def serve_requests(validated: DataFrame, net: Network, version: int, out_dir: str) -> DataFrame:
-    """Score valid requests: write rejects, scored items and one log message per scored request.
-
-    Scored items are written first and the messages are encoded from the written
-    table, so the network runs once per item. Returns the scored items as stored.
+    Every table keeps the batch in a folder of its own, so a replayed batch
+    replaces its earlier output and nothing written before is read. The messages
+    are encoded from the written items, so the network runs once per item.
+    Returns the batch's scored items as stored.
     """
-    write_rejects_once(validated, f"{out_dir}/rejects")
-    append_new_rows(scored_items(validated, net, version), f"{out_dir}/scored", ["request_id", "position"])
-    scored = validated.sparkSession.read.parquet(f"{out_dir}/scored")
-    append_new_messages(log_messages_for(scored), f"{out_dir}/messages")
+    def land(rows: DataFrame, name: str) -> DataFrame:
+        path = f"{out_dir}/{name}/batch_id={int(batch_id)}"
+        rows.write.mode("overwrite").parquet(path)
+        return rows.sparkSession.read.parquet(path)
+
+    land(rejected_requests(validated), "rejects")
+    scored = land(scored_items(validated, net, version), "scored")
+    land(log_messages_for(scored), "messages")
     return scored
 
 
-def write_rejects_once(validated: DataFrame, path: str) -> None:
-    append_new_rows(rejected_requests(validated), path, ["request_id"])
-
-
 def serve_prediction_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The serving job in batch form: validate, score valid requests with prod, log each scored request."""
     version, net = aliased_network(spark, source_dir, PROD)
@@ -144,7 +142,7 @@ def request_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = outcomes.groupBy(*group).agg(F.count(F.lit(1)).alias("requests"), F.sum("items").alias("items"))
     bad_fields = validated.where(F.col("bad_fields").isNotNull()).select(
         "request_id", F.explode("bad_fields").alias("field")
-    )
+    ).where("field != '*'")  # '*' marks an item that is no object
     bad = (
         outcomes.select("request_id", *group).join(bad_fields, "request_id")
         .groupBy(*group, "field").agg(F.count(F.lit(1)).alias("n"))
@@ -167,7 +165,7 @@ def distinct_applicants_daily_approx(spark: SparkSession, source_dir: str, rsd:
 
 
 def score_features(rows: DataFrame, net: Network) -> DataFrame:
-    return spread(rows).withColumn("logit", logit(net)).withColumn("probability", sigmoid(F.col("logit")))
+    return rows.withColumn("logit", logit(net)).withColumn("probability", sigmoid(F.col("logit")))
 
 
 def application_test_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,9 +177,12 @@ def application_test_features(spark: SparkSession, source_dir: str) -> DataFrame
     return fill_missing(joined, MODEL_FEATURES, 0.0)
 
 
-def score_application_test(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every test applicant with prod and replace that version's predictions table."""
-    version, net = aliased_network(spark, source_dir, PROD)
+def score_application_test(spark: SparkSession, source_dir: str, registry: ModelRegistry | None = None) -> DataFrame:
+    """Score every test applicant with prod and replace that version's predictions table.
+
+    ``prod`` is resolved in ``registry``, or else in the input tables.
+    """
+    version, net = aliased_network(spark, source_dir, PROD, registry)
     scored = score_features(application_test_features(spark, source_dir), net).select(
         KEY, F.lit(MODEL_NAME).alias("model_name"), F.lit(int(version)).cast("long").alias("model_version"),
         "logit", "probability",
@@ -192,6 +193,17 @@ def score_application_test(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def retrain_and_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a new version on fresh features, put it into production and score all test applicants with it.
+
+    The registry starts as a copy of the given one, which stays as it is.
+    """
+    registry = ModelRegistry(spark, storage.fresh_dir(spark, source_dir, "registry"))
+    registry.copy_from(*given_registry(spark, source_dir))
+    train_credit_model(spark, source_dir, registry=registry)
+    return score_application_test(spark, source_dir, registry)
+
+
 def score_requests_from_online_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score requests naming an applicant with the online store's features instead of the caller's.
 

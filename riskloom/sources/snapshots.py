@@ -129,5 +129,5 @@ def schema_checked_replace(df: DataFrame, path: str, declared: T.StructType) ->
     check = check_schema(df.schema, declared)
     if not check.accepted:
         raise SchemaMismatch(check.problems)
-    replace_table(df.select(*[f.name for f in declared.fields]), path)
+    replace_versioned(df.select(*[f.name for f in declared.fields]), path)
     return check

@@ -86,21 +86,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-
-
-def fingerprint(spark: SparkSession, paths) -> str:
-    """A digest of the sizes, file counts and modification times of the given inputs.
-
-    Derived tables record it when built, so a job can reuse a build whose inputs
-    have not changed since.
-    """
-    parts = []
-    for path in sorted(paths):
-        fs, jpath = _fs(spark, path)
-        if not fs.exists(jpath):
-            parts.append(f"{path}:absent")
-            continue
-        summary = fs.getContentSummary(jpath)
-        status = fs.getFileStatus(jpath)
-        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()

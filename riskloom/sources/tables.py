@@ -46,6 +46,10 @@ API_ACCESS_LOG = _schema(
     ("ts", _TS), ("instance", _S), ("handler", _S), ("method", _S), ("status", _S), ("duration_s", _D),
 )
 
+SCORED_APPLICANTS = _schema(("msg_id", _L), ("position", _L), ("SK_ID_CURR", _L))
+
+LOAN_OUTCOMES = _schema(("SK_ID_CURR", _L), ("defaulted", _I), ("recorded_at", _TS))
+
 _DA = T.ArrayType(_D)
 MODEL_REGISTRY = _schema(
     ("model_name", _S), ("version", _L), ("created_at", _TS), ("run_id", _S),
@@ -61,6 +65,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "bureau": BUREAU,
     "prediction_requests": PREDICTION_REQUESTS,
     "log_messages": LOG_MESSAGES,
+    "scored_applicants": SCORED_APPLICANTS,
+    "loan_outcomes": LOAN_OUTCOMES,
     "metric_samples": METRIC_SAMPLES,
     "api_access_log": API_ACCESS_LOG,
     "model_registry": MODEL_REGISTRY,
@@ -87,18 +93,3 @@ def read_stream_table(spark: SparkSession, path: str, name: str, max_files_per_t
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a CPU-heavy stage over the cluster when its input has too few partitions.
-
-    A small input file is one scan task; parsing JSON or running the network on it
-    would use one core. When the input has fewer partitions than the cluster's
-    default parallelism, rows are redistributed round-robin; large inputs already
-    have enough scan tasks and pass through untouched (no shuffle).
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
