@@ -70,6 +70,8 @@ def _compare(frames: Iterator[pd.DataFrame], similar: Similar) -> Iterator[pd.Da
         lo, hi = group["lo"].iloc[0], group["hi"].iloc[0]
         left = group if lo == hi else group[group["block"] == lo]
         right = left if lo == hi else group[group["block"] == hi]
+        if left.empty or right.empty:
+            continue
         linked = similar(left, right)
         if lo == hi:
             np.fill_diagonal(linked, False)

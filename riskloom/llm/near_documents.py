@@ -172,7 +172,7 @@ def near_duplicate_documents(
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     return described.join(result, F.col("key") == F.col("class_key"), "left").select(
         "doc_id", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce(is_first, F.lit(True)).alias("kept"), "text_hash")
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("key").isNull() | is_first).alias("kept"), "text_hash")
 
 
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
