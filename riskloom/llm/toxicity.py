@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Words, pieces_by_size
+from riskloom.sources.storage import checkpointed
 
 TOXIC_TEXTS, UNLABELLED_TEXTS = 4_000, 8_000
 """Training sample: at most so many texts of each kind, chosen by hash."""
@@ -67,23 +68,14 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 def fit(text: np.ndarray, word: np.ndarray, toxic: np.ndarray, prior: float) -> ToxicityModel:
     """Minimise the non-negative risk of a linear model with the logistic loss.
 
-    ``text`` and ``word`` are the word sets; ``toxic`` marks the confirmed texts,
+    ``text`` and ``word`` are the texts' sets of telling words; ``toxic`` marks the confirmed texts,
     all others are unlabelled. ``prior`` is the share of toxic texts in general.
     """
     prior = min(max(prior, 1e-3), 0.999)
     start = float(np.log(prior / (1 - prior)))
-    words, column, times = np.unique(word, return_inverse=True, return_counts=True)
-    n_toxic = int(toxic.sum())
-    n_other = len(toxic) - n_toxic
-    if not n_toxic or not n_other:
+    if not toxic.any() or toxic.all() or not len(word):
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), start)
-    in_toxic = np.bincount(column, toxic[text], minlength=len(words))
-    share = times / len(toxic)
-    spread = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_other)) + 1e-12
-    difference = np.abs(in_toxic / n_toxic - (times - in_toxic) / n_other)
-    telling = (times >= MIN_TEXTS) & (difference >= MIN_DEVIATIONS * spread)
-    keep = telling[column]
-    words, text, column = words[telling], text[keep], (np.cumsum(telling) - 1)[column[keep]]
+    words, column = np.unique(word, return_inverse=True)
     theta, mean, square = np.zeros(len(words) + 1), np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     theta[-1] = start
     of_toxic, of_unlabelled = toxic / toxic.sum(), ~toxic / (~toxic).sum()
@@ -109,8 +101,8 @@ def train_toxicity_model(
     """Fit on up to ``TOXIC_TEXTS`` documents labelled toxic and ``UNLABELLED_TEXTS`` of all documents.
 
     The share of toxic texts is that among all ``labels``. Rows without id, text
-    or label are left out. Only the sample's words reach the driver; its ids are
-    few by definition and are sent to every task.
+    or label are left out. Only the sample's telling words reach the driver; its
+    ids are few by definition and are sent to every task.
     """
     ids = documents.select(F.col(doc_id).alias("id")).where(F.col(text).isNotNull()).dropna()
     marks = labels.select(F.col(doc_id).alias("id"), F.col(toxic).alias("toxic")).dropna()
@@ -129,10 +121,25 @@ def train_toxicity_model(
             yield pd.Series(np.split(word.view(np.int64), np.searchsorted(owner, np.arange(1, len(texts)))), dtype=object)
 
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropna()
-    found = rows.join(F.broadcast(sample), "id").select("toxic", words_of("text").alias("words")).toPandas()
-    sizes = [len(w) for w in found["words"]]
-    words = np.concatenate(list(found["words"])).astype(np.int64) if sizes else np.empty(0, np.int64)
-    return fit(np.repeat(np.arange(len(sizes)), sizes), words.view(np.uint64), found["toxic"].to_numpy(dtype=bool), prior)
+    found = rows.join(F.broadcast(sample), "id").select(
+        F.monotonically_increasing_id().alias("number"), "toxic", words_of("text").alias("words"))
+    found = checkpointed(found)
+    texts = found.select("number", "toxic").toPandas().sort_values("number")
+    toxic_texts = texts["toxic"].to_numpy(dtype=bool)
+    pairs = found.select("number", "toxic", F.explode("words").alias("word"))
+    telling = telling_words(pairs, int(toxic_texts.sum()), int((~toxic_texts).sum()))
+    words = pairs.join(telling, "word").select("number", "word").toPandas()
+    return fit(np.searchsorted(texts["number"], words["number"]), words["word"].to_numpy(dtype=np.int64).view(np.uint64),
+               toxic_texts, prior)
+
+
+def telling_words(pairs: DataFrame, n_toxic: int, n_other: int) -> DataFrame:
+    """The words whose shares of toxic and of other texts differ beyond chance, from (toxic, word) pairs."""
+    share = F.col("texts") / max(n_toxic + n_other, 1)
+    spread = F.sqrt(share * (1 - share) * (1 / max(n_toxic, 1) + 1 / max(n_other, 1)))
+    difference = F.abs(F.col("in_toxic") / max(n_toxic, 1) - (F.col("texts") - F.col("in_toxic")) / max(n_other, 1))
+    counts = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("texts"), F.count_if("toxic").alias("in_toxic"))
+    return counts.where((F.col("texts") >= MIN_TEXTS) & (difference > 0) & (difference >= MIN_DEVIATIONS * spread)).select("word")
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
