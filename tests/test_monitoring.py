@@ -106,3 +106,14 @@ def test_feature_skew_reports_every_feature(spark, sf0001):
     assert {r.feature for r in rows} == set(MODEL_FEATURES)
     assert len({r.requests for r in rows}) == 1 and rows[0].requests > 0
     assert all(r.compared == r.requests - r.missing >= r.differing for r in rows)
+
+
+def test_approximate_applicants_are_within_five_percent(spark, sf001):
+    exact = defaultdict(set)
+    for r in read_table(spark, sf001, "prediction_requests").collect():
+        exact[r.received_at.astimezone(dt.timezone.utc).date(), r.endpoint].add(r[KEY])
+    rows = scoring.distinct_applicants_daily_approx(spark, sf001).collect()
+    assert {(r.day, r.endpoint) for r in rows} == set(exact)
+    for r in rows:
+        count = len(exact[r.day, r.endpoint] - {None})
+        assert abs(r.applicants_approx - count) <= max(1, 0.05 * count)
