@@ -101,8 +101,9 @@ def train_toxicity_model(
     """Fit on up to ``TOXIC_TEXTS`` documents labelled toxic and ``UNLABELLED_TEXTS`` of all documents.
 
     The share of toxic texts is that among all ``labels``. Rows without id, text
-    or label are left out. Only the sample's telling words reach the driver; its
-    ids are few by definition and are sent to every task.
+    or label are left out; of rows that share an id, one text is taken. Only the
+    sample's telling words reach the driver; its ids are few by definition and are
+    sent to every task.
     """
     ids = documents.select(F.col(doc_id).alias("id")).where(F.col(text).isNotNull()).dropna()
     marks = labels.select(F.col(doc_id).alias("id"), F.col(toxic).alias("toxic")).dropna()
@@ -121,7 +122,7 @@ def train_toxicity_model(
             yield pd.Series(np.split(word.view(np.int64), np.searchsorted(owner, np.arange(1, len(texts)))), dtype=object)
 
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropna()
-    found = rows.join(F.broadcast(sample), "id").select(
+    found = rows.join(F.broadcast(sample), "id").groupBy("id", "toxic").agg(F.min("text").alias("text")).select(
         F.monotonically_increasing_id().alias("number"), "toxic", words_of("text").alias("words"))
     found = checkpointed(found)
     texts = found.select("number", "toxic").toPandas().sort_values("number")
