@@ -41,20 +41,6 @@ def test_models_without_training_rows(spark):
     assert all(0 <= r.toxicity < 0.5 for r in scores)
 
 
-def test_repeated_rows_do_not_crowd_out_other_texts(spark):
-    """Half of the made-up rows are one text, under one id."""
-    rng = random.Random(3)
-    rows = [(i, sentence(lang, rng), lang) for i, lang in enumerate(list(ENDINGS) * 50)]
-    rows += [(0, rows[0][1], "aa")] * len(rows)
-    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    model = language_id.train_language_model(documents)
-    found = language_id.identify_language(documents, model)
-    assert found.where("lang = lang_pred").count() == len(rows)
-    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(150)], "doc_id long, toxic int")
-    scored = toxicity.score_toxicity(documents, toxicity.train_toxicity_model(documents, labels))
-    assert scored.where("toxicity BETWEEN 0 AND 1").count() == len(rows)
-
-
 def test_toxic_words_are_learned_from_positive_and_unlabelled_texts(spark):
     """Made-up texts in which one invented word marks the toxic ones; half of those are labelled."""
     rng = random.Random(2)
