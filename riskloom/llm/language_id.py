@@ -20,6 +20,8 @@ from riskloom.llm.batches import Words, pieces_by_size
 
 TEXTS_PER_LANGUAGE = 300
 """Training sample: at most so many texts of each language, chosen by hash."""
+TRAINING_CHARS = 20_000
+"""Of a longer text, the model learns from an excerpt at a place chosen by hash; predictions cover whole texts."""
 TRAINING_WORDS = 150_000
 """Words of the sample that are used, in runs of up to 40 from random places of all sampled texts."""
 CHAIN = 128
@@ -172,13 +174,20 @@ def fit(texts: Sequence[str], languages: Sequence[str], seed: int = 0) -> Langua
 def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Fit on a bounded sample of ``labelled``: up to ``TEXTS_PER_LANGUAGE`` texts of every language.
 
-    Rows without a text or a language are left out; without any other row, the
-    model knows no language. Only the sample reaches the driver.
+    Of longer texts, ``TRAINING_CHARS`` characters are learned from. Equal texts
+    count once. Rows without a text or a language are left out; without any other
+    row, the model knows no language. Only the sample reaches the driver.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), F.length("text"))
-    sample = (rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
-              .select(F.substring("text", 1, 20_000).alias("text"), "lang").toPandas())
+    place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - TRAINING_CHARS, F.lit(0)) + 1) + 1
+    excerpt = F.substring(F.col(text), place.cast("int"), F.lit(TRAINING_CHARS))
+    rows = labelled.select(F.xxhash64(text).alias("hash"), excerpt.alias("text"), F.col(lang).alias("lang")).dropna()
+    # The smallest hashes are wanted; leaving out clearly larger ones first keeps every language's task small.
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    small = F.col("hash") / 2.0**64 + 0.5 <= 2 * TEXTS_PER_LANGUAGE / F.col("texts")
+    order = Window.partitionBy("lang").orderBy("hash")
+    sample = (rows.join(F.broadcast(texts), "lang").where(small).dropDuplicates(["lang", "hash"])
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+              .orderBy("lang", "hash").select("text", "lang").toPandas())
     return fit(list(sample["text"]), list(sample["lang"]))
 
 
