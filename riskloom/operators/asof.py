@@ -20,8 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 7 * 86_400
-DEFAULT_BUCKETS_NEXT = 30 * 86_400
+DEFAULT_BUCKET_SECONDS = 3_600
+"""An hour: a key with a tenth of 100 TB of events, spread over years, has below 1 GB in its busiest hours,
+and the table of its hours has below 10,000 rows a year."""
 
 _K, _T, _B, _SIDE = "__asof_key", "__asof_time", "__asof_bucket", "__asof_side"
 
@@ -228,7 +229,7 @@ def next_time(
     key: str,
     time_col: str,
     out_col: str = "next_time",
-    bucket_seconds: int = DEFAULT_BUCKETS_NEXT,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """For each distinct (key, time), the least later time of the same key (NULL when none).
 
