@@ -208,6 +208,15 @@ def check_saved_model(path: str, net: Network) -> None:
         raise RuntimeError(f"the model saved at {path} differs from the trained one")
 
 
+def save_network(spark: SparkSession, source_dir: str, net: Network, registry: R.ModelRegistry) -> tuple[int, str]:
+    """Save the model under a new run, check the saved copy and register it: (version, run id)."""
+    run_id = uuid.uuid4().hex
+    model_path = f"{storage.workspace(spark, source_dir)}/models/{run_id}"
+    CreditRiskModel(net).write().overwrite().save(model_path)
+    check_saved_model(model_path, net)
+    return registry.register(MODEL_NAME, net, run_id=run_id), run_id
+
+
 def train_credit_model(spark: SparkSession, source_dir: str, epochs: int = 10, seed: int = 42,
                        registry: R.ModelRegistry | None = None) -> DataFrame:
     """Train the network end to end and return the per-epoch history.
@@ -239,13 +248,8 @@ def train_credit_model(spark: SparkSession, source_dir: str, epochs: int = 10, s
     val_aucs = [aucs.get(e + 1) for e in range(epochs)]
     val.unpersist()
 
-    ws = storage.workspace(spark, source_dir)
-    run_id = uuid.uuid4().hex
-    model_path = f"{ws}/models/{run_id}"
-    CreditRiskModel(net).write().overwrite().save(model_path)
-    check_saved_model(model_path, net)
     reg = registry or own_registry(spark, source_dir)
-    version = reg.register(MODEL_NAME, net, run_id=run_id)
+    version, run_id = save_network(spark, source_dir, net, reg)
     reg.set_alias(MODEL_NAME, PROD, version)
     spark.createDataFrame(
         [(MODEL_NAME, version, run_id, "val_auc", val_aucs[-1])],

@@ -193,6 +193,36 @@ def score_application_test(spark: SparkSession, source_dir: str, registry: Model
     )
 
 
+def score_reasons(rows: DataFrame, net: Network) -> DataFrame:
+    """What each feature adds to a row's logit: ``feature``, ``value``, ``contribution`` and ``reason_rank``.
+
+    A contribution is the logit less the one with that feature at the model's
+    mean. All logits of a row come from one pass; each row gives one row per
+    feature, ranked from the one that raises the risk most.
+    """
+    def at_mean(i: int) -> Network:
+        scale = net.scale.copy()
+        scale[i] = float("inf")  # any value is then standardized to 0
+        return net.with_scaler(net.mean, scale)
+
+    features = net.feature_order
+    scored = rows.withColumns({"__logit": logit(net)} | {f"__without_{f}": logit(at_mean(i)) for i, f in enumerate(features)})
+    reasons = F.array(*[
+        F.struct((F.col(f"__without_{f}") - F.col("__logit")).alias("lowers"), F.lit(i).alias("position"),
+                 F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+        for i, f in enumerate(features)])
+    ranked = scored.select(*rows.columns, F.posexplode(F.array_sort(reasons)).alias("__place", "__reason"))
+    others = [c for c in rows.columns if c not in features]
+    return ranked.select(*others, "__reason.feature", "__reason.value", (-F.col("__reason.lowers")).alias("contribution"),
+                         (F.col("__place") + 1).alias("reason_rank"))
+
+
+def explain_application_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reasons behind every test applicant's score under the production model, ten rows each."""
+    _, net = aliased_network(spark, source_dir, PROD)
+    return score_reasons(application_test_features(spark, source_dir), net)
+
+
 def retrain_and_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train a new version on fresh features, put it into production and score all test applicants with it.
 

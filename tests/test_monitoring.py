@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions import json as J
 from riskloom.model import registry as R
-from riskloom.model.network import init_network
+from riskloom.model.network import forward, init_network
 from riskloom.model.pipeline import CreditRiskModel
 from riskloom.operators.split import stratified_split
 from riskloom.plans import logs, modeling, monitoring, scoring
@@ -117,3 +119,34 @@ def test_approximate_applicants_are_within_five_percent(spark, sf001):
     for r in rows:
         count = len(exact[r.day, r.endpoint] - {None})
         assert abs(r.applicants_approx - count) <= max(1, 0.05 * count)
+
+
+def test_score_reasons_equal_plain_numpy(spark, odd_dir):
+    _, net = modeling.aliased_network(spark, odd_dir)
+    reasons = defaultdict(dict)
+    for r in scoring.explain_application_scores(spark, odd_dir).collect():
+        reasons[r[KEY]][r.feature] = r
+    rows = scoring.application_test_features(spark, odd_dir).collect()
+    assert len(reasons) == len(rows) > 0
+    for row in rows:
+        x = np.array([[row[f] for f in net.feature_order]], dtype=float)
+        found = reasons[row[KEY]]
+        for i, f in enumerate(net.feature_order):
+            without = x.copy()
+            without[0, i] = net.mean[i]
+            assert found[f].value == row[f]
+            assert found[f].contribution == pytest.approx((forward(net, x) - forward(net, without))[0], abs=1e-5)
+        by_rank = sorted(found.values(), key=lambda r: r.reason_rank)
+        assert [r.reason_rank for r in by_rank] == list(range(1, 11))
+        assert all(a.contribution >= b.contribution for a, b in zip(by_rank, by_rank[1:]))
+
+
+def test_model_retrained_from_logs_is_compared_on_the_same_rows(spark, sf0001):
+    given, _ = modeling.given_registry(spark, sf0001)
+    rows = {r.retrained: r for r in monitoring.retrain_from_logs(spark, sf0001).collect()}
+    labelled = monitoring.entries_with_outcomes(spark, sf0001)
+    assert rows[True].model_version == max(R.versions(given, MODEL_NAME)) + 1
+    assert rows[False].model_version == modeling.aliased_network(spark, sf0001)[0]
+    assert rows[True].rows == rows[False].rows == math.ceil(labelled.count() / 5)
+    assert rows[True].defaults == rows[False].defaults <= rows[True].rows
+    assert all(0 <= r.auc <= 1 and 0 <= r.log_loss < float("inf") for r in rows.values())
