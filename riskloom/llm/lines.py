@@ -1,9 +1,10 @@
-"""Repeated lines across a corpus, found by a segment-partition edit join.
+"""Repeated lines across a corpus, found by an edit join over shared passages.
 
-A line within ``k`` edits of another keeps one of that line's ``k + 1`` segments
-intact, at nearly the same place. So every line is indexed by its segments and
-probes, for each length it could match, the few substrings that may be such a
-segment. Lines that meet under a segment are verified by a banded edit distance
+``k`` edits cut a line into ``k + 1`` untouched stretches, one of which is at least
+as long as their average and stands in the other line too, at nearly the same
+place. Every line is indexed by anchors: in each window of that length, the short
+passage of smallest hash. Equal windows have equal anchors, so two lines within
+``k`` edits always meet. Lines that meet are verified by a banded edit distance
 whose states are bits, for many pairs at once.
 """
 
@@ -17,41 +18,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import RollingHash, by_size, groups, mix, word_bounds
-from riskloom.llm.graph import connected_components, deal_in_blocks, shared_keys
+from riskloom.llm.graph import connected_components, deal_in_blocks
 from riskloom.sources.storage import checkpointed
 
-MAX_EDITS = 1
 MIN_CHARS = 20
 BLOCK_ROWS = 256
 _PAIRS = 50_000
+_PARTS = 1024
+_ANCHOR_CHARS = 16
 
 
-def segment(length: np.ndarray, i: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and size of the ``i``-th of ``count`` nearly equal segments of lines of a length."""
-    start = length * i // count
-    return start, length * (i + 1) // count - start
+def allowed_edits(length: np.ndarray) -> np.ndarray:
+    """Edits that leave a line of this length the same: one per 20 characters, from 100 on half the length's root.
+
+    That is a changed number in a short line, a word in a usual one and some words in a long one.
+    """
+    return np.minimum(length // 20, (np.sqrt(length) / 2).astype(np.int64))
+
+
+def _edits_of(length: np.ndarray, edits: int | None) -> np.ndarray:
+    return allowed_edits(length) if edits is None else np.full(len(length), edits)
 
 
-def segment_keys(hashes: RollingHash, starts: np.ndarray, ends: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """(key, line number) of every segment a line is indexed by or probes for.
+def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbouring values."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = np.minimum(values[:-step], values[step:])
+        span += step
+    return values
 
-    A probe for a line ``shorter`` characters shorter looks at positions a segment
-    can have moved to: no more edits may lie before it, or behind it, than there
-    are segments there.
+
+def anchor_keys(
+    hashes: RollingHash, starts: np.ndarray, ends: np.ndarray, edits: int | None, min_chars: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """(key, line number) of every anchor of the lines.
+
+    The shorter line of a pair decides on its edits, so a line takes part for every
+    number of edits that a line as long or slightly shorter allows. Keys hold that
+    number and the anchor's rough place; near a border, an anchor has both places.
     """
-    size, number = ends - starts, np.arange(len(starts))
+    size = ends - starts
+    lengths = np.arange(min_chars, max(size.max(initial=0), min_chars) + 1)
+    allowed, first = np.unique(_edits_of(lengths, edits), return_index=True)
+    last = np.append(lengths[first[1:]] - 1, lengths[-1])
     keys, owners = [], []
-    for i in range(edits + 1):
-        for shorter in range(edits + 1):
-            target = size - shorter
-            at, width = segment(target, i, edits + 1)
-            behind = edits - i
-            for move in range(max(-i, shorter - behind), min(i, shorter + behind) + 1):
-                fits = (target > 0) & (width > 0) & (at + move >= 0) & (at + move + width <= size)
-                begin = (starts + at + move)[fits]
-                found = hashes.of(begin, begin + width[fits])
-                keys.append(mix(found + (target[fits] * (edits + 1) + i).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-                owners.append(number[fits])
+    for k, low, high in zip(allowed.tolist(), lengths[first].tolist(), last.tolist()):
+        number = np.flatnonzero((size >= low) & (size <= high + k))
+        stretch = -(-(low - k) // (k + 1))
+        if not len(number) or stretch < 1:
+            continue
+        passage = min(stretch // 2 + 1, _ANCHOR_CHARS)
+        width = stretch - passage + 1
+        count = size[number] - passage + 1
+        line = np.repeat(np.arange(len(number)), count)
+        place = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
+        begin = starts[number][line] + place
+        found = hashes.of(begin, begin + passage)
+        order = (found >> np.uint64(32) << np.uint64(32)) | np.arange(len(line), dtype=np.uint64)
+        inside = place[: len(line) - width + 1] + width <= count[line[: len(line) - width + 1]]
+        anchor = np.unique(_window_minima(order, width)[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        span = 8 * (k + 1)
+        area = place[anchor] // span
+        other = (place[anchor] + k) // span
+        for at, new in ((area, anchor), (other[other != area], anchor[other != area])):
+            keys.append(mix(found[new] + (at * 4096 + k + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+            owners.append(number[line[new]])
+    if not keys:
+        return np.array([], dtype=np.uint64), np.array([], dtype=np.int64)
     return np.concatenate(keys), np.concatenate(owners)
 
 
@@ -59,8 +94,10 @@ def within_edits(left: list[str], right: list[str], edits: int) -> np.ndarray:
     """Whether each pair of lines is at most ``edits`` insertions, deletions and replacements apart.
 
     Bit ``o`` of state ``d`` says that the first ``i`` characters of the left line
-    turn into the first ``i + o - edits`` of the right one with ``d`` edits.
+    turn into the first ``i + o - edits`` of the right one with ``d`` edits. Bands
+    too wide for a machine word are kept in Python's integers.
     """
+    word = np.int64 if edits <= 30 else object
     answer = np.zeros(len(left), dtype=bool)
     order = np.argsort([-len(x) for x in left], kind="stable")
     for chunk in np.array_split(order, 1 + sum(map(len, left)) // 2_000_000):
@@ -77,11 +114,11 @@ def within_edits(left: list[str], right: list[str], edits: int) -> np.ndarray:
             y = y[: wide - edits]
             pad[row, edits : edits + len(y)] = np.frombuffer(y.encode("utf-32-le", "surrogatepass"), np.uint32) + 1
         band = (1 << (2 * edits + 1)) - 1
-        state = [np.full(len(chunk), ((2 << d) - 1) << edits & band, dtype=np.int64) for d in range(edits + 1)]
+        state = [np.full(len(chunk), ((2 << d) - 1) << edits & band, dtype=word) for d in range(edits + 1)]
         active = np.searchsorted(-la, -np.arange(la[0]), side="left")  # lines longer than i, longest first
         for i in range(la[0]):
             n = active[i]
-            match = sum((text[:n, i] == pad[:n, i + o]).astype(np.int64) << o for o in range(2 * edits + 1))
+            match = sum((text[:n, i] == pad[:n, i + o]).astype(word) << o for o in range(2 * edits + 1))
             before = state[0][:n].copy()
             state[0][:n] &= match
             for d in range(1, edits + 1):
@@ -90,17 +127,34 @@ def within_edits(left: list[str], right: list[str], edits: int) -> np.ndarray:
                 before = old
         shift = lb - la + edits
         inside = (shift >= 0) & (shift <= 2 * edits)
-        answer[chunk] = inside & ((state[edits] >> np.clip(shift, 0, 2 * edits)) & 1).astype(bool)
+        answer[chunk] = inside & ((state[edits] >> np.clip(shift, 0, 2 * edits).astype(word)) & 1).astype(bool)
     return answer
 
 
-def _linked(frames: Iterator[pd.DataFrame], edits: int) -> Iterator[pd.DataFrame]:
-    """Verified links between lines that share a segment; within a call, only those that join new lines."""
+def _character_counts(lines: pd.Series) -> np.ndarray:
+    """How often characters of each of 32 kinds occur in each line."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    owner = np.repeat(np.arange(len(lines)), lines.str.len())
+    return np.bincount(owner * 32 + codes % 32, minlength=len(lines) * 32).reshape(-1, 32).astype(np.int32)
+
+
+def _linked(frames: Iterator[pd.DataFrame], edits: int | None) -> Iterator[pd.DataFrame]:
+    """Verified links between lines that share an anchor; within a call, only those that join new lines."""
     left, right, count = [], [], 0
 
     def verify() -> pd.DataFrame:
         a, b = pd.concat(left), pd.concat(right)
-        near = within_edits(list(a["line"]), list(b["line"]), edits)
+        ends = np.sort(np.stack([a["node"].to_numpy(), b["node"].to_numpy()]), axis=0)
+        once = ~pd.DataFrame(ends.T).duplicated().to_numpy()
+        a, b = a[once], b[once]
+        x, y = a["line"].to_numpy(), b["line"].to_numpy()
+        allowed = _edits_of(np.minimum(a["line"].str.len().to_numpy(), b["line"].str.len().to_numpy()), edits)
+        number, known = pd.factorize(np.concatenate([x, y]))
+        counts = _character_counts(pd.Series(known))
+        near = np.abs(counts[number[: len(x)]] - counts[number[len(x) :]]).sum(axis=1) <= 2 * allowed  # an edit changes two
+        for k in np.unique(allowed[near]):
+            some = np.flatnonzero(near & (allowed == k))
+            near[some] = within_edits(list(x[some]), list(y[some]), int(k))
         links = pd.DataFrame({"node": a["node"].to_numpy()[near], "root": b["node"].to_numpy()[near]})
         root: dict[int, int] = {}
 
@@ -117,7 +171,7 @@ def _linked(frames: Iterator[pd.DataFrame], edits: int) -> Iterator[pd.DataFrame
 
     for group in groups(frames, ["key", "lo", "hi"]):
         block, size = group["block"].to_numpy(), group["line"].str.len().to_numpy()
-        i, j = np.nonzero(np.abs(size[:, None] - size[None, :]) <= edits)
+        i, j = np.nonzero(np.abs(size[:, None] - size[None, :]) <= _edits_of(size, edits)[:, None])
         split = group["lo"].iloc[0] != group["hi"].iloc[0]
         new = (i < j) & ((block[i] != block[j]) if split else True)
         if new.any():
@@ -131,25 +185,59 @@ def _linked(frames: Iterator[pd.DataFrame], edits: int) -> Iterator[pd.DataFrame
         yield verify()
 
 
+def _packed(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray) -> pd.DataFrame:
+    """The upper halves of keys and nodes, and the lengths of lines, as one row of bytes for each part of the key space."""
+    part = (keys % np.uint64(_PARTS)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    present, first = np.unique(part[order], return_index=True)
+    ends = np.append(first[1:], len(part))
+    columns = {"keys": (keys >> np.uint64(32)).astype(np.uint32), "halves": (nodes >> 32).astype(np.int32),
+               "sizes": np.minimum(sizes, 65535).astype(np.uint16)}
+    return pd.DataFrame({"part": present} | {
+        name: [v[a:b].tobytes() for a, b in zip(first, ends)] for name, v in ((n, c[order]) for n, c in columns.items())})
+
+
+def _shared(part: pd.DataFrame, edits: int | None) -> pd.DataFrame:
+    """(key, half) of the nodes of a part that share a key with another node of nearly the same length, each once."""
+    key = np.frombuffer(b"".join(part["keys"]), np.uint32).astype(np.int64) * _PARTS + part["part"].iloc[0]
+    order = np.argsort(key, kind="stable")
+    same = key[order][1:] == key[order][:-1]
+    order = order[np.append(same, False) | np.append(False, same)]
+    rows = pd.DataFrame({"key": key[order], "half": np.frombuffer(b"".join(part["halves"]), np.int32)[order],
+                         "size": np.frombuffer(b"".join(part["sizes"]), np.uint16)[order].astype(np.int64)})
+    rows = rows.drop_duplicates(["key", "half"]).sort_values(["key", "size"])
+    key, size = rows["key"].to_numpy(), rows["size"].to_numpy()
+    near = (key[1:] == key[:-1]) & (size[1:] - size[:-1] <= _edits_of(size[1:], edits))
+    return rows.loc[np.append(near, False) | np.append(False, near), ["key", "half"]] if len(rows) else rows[["key", "half"]]
+
+
+def _one_key_per_group(met: DataFrame) -> DataFrame:
+    """Of all keys that bring the same nodes together, the rows of one."""
+    group = met.groupBy("key").agg(F.count(F.lit(1)).alias("nodes"), F.bit_xor(F.xxhash64("half")).alias("all"),
+                                   F.min("half").alias("low"))
+    return met.join(group.groupBy("nodes", "all", "low").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+
 def _with_text_hash(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     return documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
 
 
 def repeated_lines(
-    documents: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame, edits: int | None = None, min_chars: int = MIN_CHARS, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Lines that repeat an earlier line of the corpus: ``doc_id``, ``text_hash`` and their ``positions``.
 
-    Two lines are the same if at most ``edits`` characters differ; sameness is
-    carried on from line to line. Of all occurrences, the one in the document with
+    Two lines are the same if at most ``edits`` characters differ, by default as many
+    as :func:`allowed_edits` gives for the shorter one; sameness is carried on from
+    line to line. Of all occurrences, the one in the document with
     the smallest id (null last) and there the first is kept, and all others are
     repeated. Lines under ``min_chars`` characters never count, so short phrases
     stay. Positions count from 0 over the text split at newlines. ``text_hash``
     is ``xxhash64`` of the text; rows alike in id and text share one result.
     Documents without repeated lines, and null texts, have no row.
 
-    Lines are told apart by a 64-bit hash. No task holds more than two blocks of
-    the lines that share a segment.
+    Lines are told apart by a 64-bit hash, and by half of it in the index. No task holds more than two blocks of
+    the lines that share an anchor, or one of 1024 parts of the index.
     """
     rows = _with_text_hash(documents, doc_id, text)
     lines = (rows.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("position", "line"))
@@ -160,13 +248,16 @@ def repeated_lines(
             pdf = pdf.drop_duplicates("node")
             hashes = RollingHash("\n".join(pdf["line"]))
             starts, ends = word_bounds(hashes.codes, hashes.codes != ord("\n"))
-            key, owner = segment_keys(hashes, starts, ends, edits)
-            yield pd.DataFrame({"key": key.view(np.int64), "node": pdf["node"].to_numpy()[owner]})
-
-    met = checkpointed(shared_keys(lines.select("node", "line").mapInPandas(keys, "key long, node long")))
-    texts = (lines.join(met.select("node").distinct(), "node", "left_semi").groupBy("node")
-             .agg(F.min("line").alias("line")))
-    pairs = deal_in_blocks(met.join(texts, "node"), "key", "node", BLOCK_ROWS)
+            key, owner = anchor_keys(hashes, starts, ends, edits, min_chars)
+            yield _packed(key, pdf["node"].to_numpy()[owner], (ends - starts)[owner])
+
+    packed = lines.select("node", "line").mapInPandas(keys, "part long, keys binary, halves binary, sizes binary")
+    met = checkpointed(packed.groupBy("part").applyInPandas(lambda part: _shared(part, edits), "key long, half int"))
+    met = checkpointed(_one_key_per_group(met))
+    half = F.shiftright("node", 32).cast("int").alias("half")
+    texts = (lines.select("node", "line", half).join(met.select("half").distinct(), "half", "left_semi")
+             .groupBy("half", "node").agg(F.min("line").alias("line")))
+    pairs = deal_in_blocks(met.join(texts, "half").drop("half"), "key", "node", BLOCK_ROWS)
     same = connected_components(pairs.mapInPandas(lambda f: _linked(f, edits), "node long, root long"))
 
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "position")

@@ -95,7 +95,7 @@ def test_edit_distance_within_a_band():
                 last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
         return row[-1]
 
-    for edits in (1, 2):
+    for edits in (1, 2, 31):
         got = lines.within_edits(words[:-1], words[1:], edits)
         assert got.tolist() == [distance(a, b) <= edits for a, b in zip(words, words[1:])]
 
@@ -124,6 +124,42 @@ def test_repeated_lines_equal_all_pairs(spark, edits):
                     for i, t in documents + [(99, None), (None, "")]}
 
 
+def test_allowed_edits_grow_with_the_line(spark):
+    """Invented lines of 20 to 900 characters with up to a few more edits than they may have."""
+    rng = random.Random(9)
+    found = []
+    for length in [20, 39, 40, 59, 60, 80, 99, 100, 130, 144, 250, 256, 400, 900] * 3:
+        base = "".join(rng.choices("abcdefgh ", k=length))
+        found.append(base)
+        most = int(lines.allowed_edits(np.array([length]))[0])
+        for edits in (most - 1, most, most + 1, most + 3):
+            copy = list(base)
+            for at in rng.sample(range(length), edits):
+                copy[at] = rng.choice(["", "x", copy[at] + "y"])
+            found.append("".join(copy))
+    found = [x for x in found if len(x) >= 20]
+    pairs = [(i, j) for i in range(len(found)) for j in range(i) if abs(len(found[i]) - len(found[j])) < 40]
+    allowed = lines.allowed_edits(np.array([min(len(found[i]), len(found[j])) for i, j in pairs]))
+    links = []
+    for k in np.unique(allowed):
+        some = [p for p, a in zip(pairs, allowed) if a == k]
+        near = lines.within_edits([found[i] for i, _ in some], [found[j] for _, j in some], int(k))
+        links += [p for p, n in zip(some, near) if n]
+    want = {i for i, r in enumerate(components(len(found), links)) if r != i}
+    df = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")
+    assert {r.doc_id for r in lines.repeated_lines(df).collect()} == want
+    assert len(want) > 60
+
+
+def test_a_changed_word_or_date_is_the_same_line(spark):
+    """Made-up notices."""
+    text = "The office in the old town stays closed on {} because of the yearly {} of all meters and pipes."
+    df = spark.createDataFrame([(1, text.format("2024-03-05", "check")), (2, text.format("2024-11-17", "check")),
+                                (3, text.format("2024-03-05", "count")), (4, text.format("Sunday", "replacement"))],
+                               "doc_id long, text string")
+    assert sorted(r.doc_id for r in lines.repeated_lines(df).collect()) == [2, 3]
+
+
 @pytest.mark.parametrize("scale", [1, 4 * 10**8])
 def test_top_k_equals_sorting_all_scores(spark, monkeypatch, scale):
     monkeypatch.setattr(top_k, "SHARD_ROWS", 60)
