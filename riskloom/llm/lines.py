@@ -231,8 +231,8 @@ def repeated_lines(
     as :func:`allowed_edits` gives for the shorter one; sameness is carried on from
     line to line. Of all occurrences, the one in the document with
     the smallest id (null last) and there the first is kept, and all others are
-    repeated. Lines under ``min_chars`` characters never count, so short phrases
-    stay. Positions count from 0 over the text split at newlines. ``text_hash``
+    repeated. Lines under ``min_chars`` characters are the same only if they are equal;
+    blank lines never count. Positions count from 0 over the text split at newlines. ``text_hash``
     is ``xxhash64`` of the text; rows alike in id and text share one result.
     Documents without repeated lines, and null texts, have no row.
 
@@ -241,7 +241,7 @@ def repeated_lines(
     """
     rows = _with_text_hash(documents, doc_id, text)
     lines = (rows.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-             .where(F.length("line") >= min_chars).withColumn("node", F.xxhash64("line")))
+             .where(F.rlike("line", F.lit(r"\S"))).withColumn("node", F.xxhash64("line")))
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in by_size(frames, "line"):
@@ -251,7 +251,8 @@ def repeated_lines(
             key, owner = anchor_keys(hashes, starts, ends, edits, min_chars)
             yield _packed(key, pdf["node"].to_numpy()[owner], (ends - starts)[owner])
 
-    packed = lines.select("node", "line").mapInPandas(keys, "part long, keys binary, halves binary, sizes binary")
+    packed = lines.where(F.length("line") >= min_chars).select("node", "line").mapInPandas(
+        keys, "part long, keys binary, halves binary, sizes binary")
     met = checkpointed(packed.groupBy("part").applyInPandas(lambda part: _shared(part, edits), "key long, half int"))
     met = checkpointed(_one_key_per_group(met))
     half = F.shiftright("node", 32).cast("int").alias("half")

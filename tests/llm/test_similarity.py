@@ -111,8 +111,9 @@ def test_repeated_lines_equal_all_pairs(spark, edits):
             at = rng.randrange(len(line))
             text.append(rng.choice([line, line, line[:at] + rng.choice(["", "x", "xy"]) + line[at + rng.randint(0, 1):]]))
         documents.append((i, "\n".join([*text, "short", ""])))
-    found = [(i, p, line) for i, t in documents for p, line in enumerate(t.split("\n")) if len(line) >= 20]
+    found = [(i, p, line) for i, t in documents for p, line in enumerate(t.split("\n")) if line]
     near = lines.within_edits([a[2] for a in found for _ in found], [b[2] for _ in found for b in found], edits)
+    near &= np.array([a[2] == b[2] or min(len(a[2]), len(b[2])) >= 20 for a in found for b in found])
     links = [(k // len(found), k % len(found)) for k in np.flatnonzero(near)]
     root = components(len(found), links)
     want = {found[i][:2] for i, r in enumerate(root) if r != i}
@@ -151,6 +152,12 @@ def test_allowed_edits_grow_with_the_line(spark):
     assert len(want) > 60
 
 
+def test_short_lines_repeat_by_exact_text(spark):
+    df = spark.createDataFrame([(1, "Yes.\n \n\nRead more"), (2, "Read more\n \n\nYes!\nYes."), (3, "Read mora")],
+                               "doc_id long, text string")
+    assert [(r.doc_id, r.positions) for r in lines.repeated_lines(df).collect()] == [(2, [0, 4])]
+
+
 def test_a_changed_word_or_date_is_the_same_line(spark):
     """Made-up notices."""
     text = "The office in the old town stays closed on {} because of the yearly {} of all meters and pipes."
