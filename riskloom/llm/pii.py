@@ -1,8 +1,8 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, nearby words adjust the score.
 
 Everything is a Spark SQL expression. ``regexp_extract_all`` gives a pattern's
-matches and ``split`` the text between them, so positions follow from lengths and
-each match sees its neighbourhood without searching the text again.
+matches and ``split`` the text between them, so positions follow from lengths.
+Context words count on either side of a match, also beyond other matches.
 
 The patterns are possessive and start only where a run of their characters
 starts (or where the last match ended), so a long run costs one pass over it.
@@ -91,6 +91,13 @@ KINDS = (
 )
 
 
+def _around(text: Column, start: Column, end: Column) -> Column:
+    """The ``CONTEXT_CHARS`` characters before and after a span, in two lines."""
+    before = F.greatest(start - CONTEXT_CHARS, F.lit(0))
+    return F.concat(F.substring(text, before + 1, start - before), F.lit("\n"),
+                    F.substring(text, end + 1, F.lit(CONTEXT_CHARS)))
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """Array of (kind, start, end, score) of the valid matches that score enough; ends are exclusive."""
     pattern = F.lit(kind.pattern)
@@ -102,12 +109,13 @@ def _spans(text: Column, kind: Kind) -> Column:
         F.array().cast("array<int>"),
         lambda acc, n: F.array_append(acc, n + F.coalesce(F.get(acc, F.size(acc) - 1), F.lit(0))),
     )
-    placed = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), ends.alias("end"))
+    placed = F.arrays_zip(matches.alias("match"), ends.alias("end"))
     valid = F.filter(placed, lambda s: s["match"].isNotNull() & kind.valid(s["match"]))
     scored = F.transform(valid, lambda s: F.struct(
         F.lit(kind.name).alias("kind"), (s["end"] - F.length(s["match"])).alias("start"), s["end"].alias("end"),
         (F.lit(kind.score)
-         + F.when(F.rlike(F.lower(F.right(s["gap"], F.lit(CONTEXT_CHARS))), F.lit(kind.context)), 0.3).otherwise(0.0)
+         + F.when(F.rlike(F.lower(_around(text, s["end"] - F.length(s["match"]), s["end"])),
+                          F.lit(kind.context)), 0.3).otherwise(0.0)
          ).alias("score"),
     ))
     return F.coalesce(F.filter(scored, lambda s: s["score"] >= MIN_SCORE),

@@ -134,3 +134,12 @@ def test_checksums_context_and_masks(spark):
     masked = [r.text for r in pii.mask_personal_data(found).select(F.col("text")).collect()]
     assert masked[0] == "bank account [iban] now" and masked[3] == "lot (212) 555-0142 today"
     assert masked[4] == "é [email], [ip]!" and masked[5] is None
+
+
+def test_context_words_reach_past_other_numbers_and_back(spark):
+    """Made-up phone numbers."""
+    texts = ["call 555-123-4567 or 555-987-6543", "555-123-4567 (mobile)", "555-123-4567 or 555-987-6543, by phone",
+             "lot 555-123-4567 or 555-987-6543", "call" + " " * 40 + "555-123-4567" + " " * 40 + "call"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.pii] for r in pii.find_personal_data(df).collect()}
+    assert found == {0: [(5, 17), (21, 33)], 1: [(0, 12)], 2: [(0, 12), (16, 28)], 3: [], 4: []}
