@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import (
     bpe,
+    centroids,
     language_id,
     lines,
     near_documents,
@@ -110,6 +111,13 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_k.search_top_k(scaled, scaled.where("vec_id % 20 = 0"), 20)
 
 
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings of 64 components after ten rounds, with their spread and final centroid."""
+    found = centroids.cluster_vectors(table(spark, source_dir, "embeddings"), size=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
 def _held_out() -> Column:
     """A fifth of the documents, by checksum of the id, that no model learns labels from (null without an id)."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
