@@ -17,6 +17,7 @@ from riskloom.llm import (
     bpe,
     centroids,
     language_id,
+    language_model,
     lines,
     near_documents,
     near_vectors,
@@ -138,3 +139,11 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_log_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of nine tenths of them, chosen by checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = language_model.score_texts(table(spark, source_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
