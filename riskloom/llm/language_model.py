@@ -23,9 +23,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_hexdigest
 
-from riskloom.llm.batches import mix
+from riskloom.llm.batches import RollingHash, mix, word_bounds
 from riskloom.sources.storage import checkpointed
 
 CHUNK_BYTES = 16 << 20
@@ -34,42 +34,53 @@ ADDED = 0.1
 """Count added to every token by the unigram baseline."""
 
 STEPS = 100
-_PIECE_BYTES = 1 << 20
-_WHITE = re.compile(rb"[\x20\x09-\x0D]")
 _PAIR = np.uint64(1)
 """Lowest bit of a hash: set for pairs, clear for single tokens."""
-_END = 0
-
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = found = xxh3_64_intdigest(word) & ~1
-        return found
+_RUN_BYTES = 1 << 20
+_WHITE = re.compile(rb"[\x20\x09-\x0D]")
+_HUGE_WORD = re.compile(rb"[^\x20\x09-\x0D]{%d,}" % (2 * _RUN_BYTES))
+_END = b"\xff"
+"""Stands for the end of a text; no UTF-8 text holds this byte."""
 
 
-def _words(text: str) -> Iterator[list[bytes]]:
-    """The words of a text in runs of bounded size: A to Z in lower case, parted by ASCII white space."""
-    raw, start = text.encode().lower(), 0
+def _word_hashes(raw: bytes) -> np.ndarray:
+    """Hashes of all words, found in runs of bounded size; a word too long for one counts by its digest."""
+    found, start = [], 0
     while start < len(raw):
-        space = _WHITE.search(raw, start + _PIECE_BYTES)
+        space = _WHITE.search(raw, start + _RUN_BYTES)
         end = space.start() if space else len(raw)
-        yield raw[start:end].split()
+        run = raw[start:end]
+        if len(run) >= 2 * _RUN_BYTES:
+            run = _HUGE_WORD.sub(lambda m: b"\xfe" + xxh3_64_hexdigest(m[0]).encode(), run)
+        hashes = RollingHash(run.decode("latin-1"))
+        white = (hashes.codes == 0x20) | ((hashes.codes >= 0x09) & (hashes.codes <= 0x0D))
+        found.append(hashes.of(*word_bounds(hashes.codes, ~white)) & ~_PAIR)
         start = end
+    return np.concatenate(found)
+
+
+_END_HASH = _word_hashes(_END)
 
 
 def _hashed(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens, each text closed by an end token, and the tokens of each text."""
-    known, runs, sizes = _WordHashes(), [], []
-    for text in texts:
-        own = [np.fromiter(map(known.__getitem__, words), np.uint64, len(words)) for words in _words(text or "")]
-        runs += [*own, np.array([_END], np.uint64)]
-        sizes.append(sum(map(len, own)) + 1)
-    return np.concatenate(runs), np.array(sizes)
+    """Hashes of all tokens (A to Z in lower case), each text closed by an end token, and the tokens of each text."""
+    tokens = _word_hashes(b"".join(part for t in texts for part in ((t or "").encode().lower(), b" ", _END, b" ")))
+    return tokens, np.diff(np.flatnonzero(tokens == _END_HASH), prepend=-1)
+
+
+def _distinct(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of the tokens and their pairs in ascending order, and the place of each token, then pair, there."""
+    codes, hashes = pd.factorize(np.concatenate([tokens, _pairs(tokens)]))
+    order = np.argsort(hashes)
+    places = np.empty(len(order), dtype=np.int64)
+    places[order] = np.arange(len(order))
+    return hashes[order], places[codes]
 
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
     """Hashes of every token with the one before it; a text's first follows an end token."""
-    before = np.concatenate([[np.uint64(_END)], tokens[:-1]])
+    before = np.concatenate([_END_HASH, tokens[:-1]])
     return mix(mix(before + _PAIR) + tokens) | _PAIR
 
 
@@ -86,7 +97,7 @@ def _chunk_rows(chunk: int, texts: list[str | None], training: list[bool], n_par
     """A chunk's distinct hashes in ascending order with their training counts, in parts by range of hashes."""
     tokens, sizes = _hashed(texts)
     used = np.repeat(np.array(training, dtype=bool), sizes)
-    hashes, inverse = np.unique(np.concatenate([tokens, _pairs(tokens)]), return_inverse=True)
+    hashes, inverse = _distinct(tokens)
     counts = np.bincount(inverse, weights=np.tile(used, 2), minlength=len(hashes)).astype(np.uint64)
     part = ((hashes >> np.uint64(32)) * np.uint64(n_parts)) >> np.uint64(32)
     numbers, starts = np.unique(part, return_index=True)
@@ -149,9 +160,9 @@ def _held_out_cells(inverse: np.ndarray, totals: np.ndarray, sizes: np.ndarray,
     context = _contexts(totals[inverse[:n]], sizes) - _contexts(own[same[:n]], sizes)
     used = training[owner]
     share = np.divide(left[n:], context, out=np.zeros(n), where=context > 0)
-    cells = np.stack([context_bucket(context), _octave_steps(share), _octave_steps(left[:n].astype(float))])[:, used]
-    (bucket, pair, single), tokens = np.unique(cells, axis=1, return_counts=True)
-    return {"bucket": bucket, "pair": pair, "single": single, "tokens": tokens}
+    key = ((context_bucket(context) << 20) + (_octave_steps(share) << 10) + _octave_steps(left[:n]))[used]
+    cells, tokens = np.unique(key, return_counts=True)
+    return {"bucket": cells >> 20, "pair": cells >> 10 & 1023, "single": cells & 1023, "tokens": tokens}
 
 
 _CELLS = "array<struct<bucket:long, pair:long, single:long, tokens:long>>"
@@ -236,7 +247,7 @@ def score_texts(
 
     def look_up(documents: pa.Table, counts: pa.Table) -> pa.Table:
         tokens, sizes = _hashed(texts_of(documents["text"]))
-        _, inverse = np.unique(np.concatenate([tokens, _pairs(tokens)]), return_inverse=True)
+        _, inverse = _distinct(tokens)
         counts = counts.sort_by("part")
         totals = np.concatenate([_unpack(t.as_py()) for t in counts["totals"]]).astype(np.int64)
         training = documents["training"].to_numpy()

@@ -36,7 +36,7 @@ def sentences(n: int) -> list[str]:
 
 @pytest.mark.parametrize("chunk_bytes", [1 << 20, 300])
 def test_scores_equal_plain_counts(spark, monkeypatch, chunk_bytes):
-    texts = sentences(80) + [None, "", " \n", "W1\tw2\x0bW3", "Éa éA  x", "neverseen w1", "x" * 3_000_000 + " w1", "same", "same"]
+    texts = sentences(80) + [None, "", " \n", "W1\tw2\x0bW3", "Éa éA  x", "neverseen w1", "x" * 3_000_000 + " w1", "w1 " + "x" * 3_000_000, "ab " * 900_000, "same", "same"]
     rows = [(i, t, i % 3 != 0, -1) for i, t in enumerate(texts)] + [(None, "w1 w2", None, 0)]
     df = spark.createDataFrame(rows, "doc_id long, text string, used boolean, score int")
     weights = {}
@@ -66,7 +66,7 @@ def test_scores_equal_plain_counts(spark, monkeypatch, chunk_bytes):
 def test_held_out_cells_leave_each_document_out():
     texts, used = ["a b a b c", "a b", "c a", "b"], np.array([True, True, True, False])
     own, sizes = lm._hashed(texts)
-    _, inverse = np.unique(np.concatenate([own, lm._pairs(own)]), return_inverse=True)
+    _, inverse = lm._distinct(own)
     totals = np.bincount(inverse, weights=np.tile(np.repeat(used, sizes), 2)).astype(int)
     cells = pd.DataFrame(lm._held_out_cells(inverse, totals, sizes, used))
     want = Counter()
