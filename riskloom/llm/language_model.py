@@ -28,7 +28,7 @@ from xxhash import xxh3_64_hexdigest
 from riskloom.llm.batches import RollingHash, mix, word_bounds
 from riskloom.sources.storage import checkpointed
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 MIN_PARTS = 16
 ADDED = 0.1
 """Count added to every token by the unigram baseline."""
