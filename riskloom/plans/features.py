@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from riskloom.functions.time import ts_literal, utc, utc_date
 from riskloom.operators.asof import AsOfView, asof_join, asof_join_views, asof_rollup, next_time
 from riskloom.operators.features import (
+    credit_count,
+    exact_match_count,
     fill_missing,
     project_view,
     resolve_feature_refs,
@@ -34,7 +36,9 @@ from riskloom.plans.recipe import (
     TRAINING_FEATURE_REFS,
 )
 from riskloom.sources import snapshots, storage
+from riskloom.sources.change_table import ChangeTable
 from riskloom.sources.online_store import OnlineStore
+from riskloom.sources.rollup_store import RollupStore
 from riskloom.sources.tables import read_table
 
 APP_COLS = [KEY, *APPLICATION_FEATURES]
@@ -88,6 +92,32 @@ def build_bureau_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshots.replace_versioned(stamp_event_time(bureau_rollup(bureau), ts_literal(AS_OF)), path)
 
 
+def bureau_store(spark: SparkSession, path: str) -> RollupStore:
+    """The bureau features as sums that can be added up over parts of the reports."""
+    return RollupStore(spark, path, key=KEY, time_col="reported_at", sums={
+        "credits": credit_count(),
+        "active": exact_match_count(),
+        "enddate_sum": F.sum("DAYS_CREDIT_ENDDATE"),
+        "enddates": F.count("DAYS_CREDIT_ENDDATE"),
+        "amount": F.sum("AMT_CREDIT_SUM"),
+        "overdue": F.sum("AMT_CREDIT_SUM_OVERDUE"),
+    })
+
+
+def refresh_bureau_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the bureau features twice: with the reports up to 2018-01-01, then only with the later ones.
+
+    ``refreshed`` tells which applicants the second refresh met.
+    """
+    store = bureau_store(spark, storage.fresh_dir(spark, source_dir, "bureau_rollup"))
+    bureau = read_table(spark, source_dir, "bureau")
+    store.refresh(bureau, utc(AS_OF))
+    store.refresh(bureau)
+    values = (F.col("credits"), F.col("active"), F.when(F.col("enddates") > 0, F.col("enddate_sum") / F.col("enddates")),
+              F.col("amount"), F.col("overdue"))
+    return store.read().select(KEY, *[v.alias(name) for v, name in zip(values, BUREAU_FEATURES)], "refreshed")
+
+
 # --- training set ---------------------------------------------------------------
 
 def historical_features(spine: DataFrame, views: dict, refs: list[str], spine_time: str) -> DataFrame:
@@ -245,6 +275,15 @@ def feature_snapshot_as_of(spark: SparkSession, source_dir: str, as_of: int = 2)
     return table.select(F.lit(sid).cast("long").alias("snapshot_id"), KEY, *BUREAU_FEATURES)
 
 
+def feature_snapshot_changes(spark: SparkSession, source_dir: str, old: int = 1, new: int = 3) -> DataFrame:
+    """Build the same snapshots of the bureau features, each stored as changes, and list what changed between two."""
+    table = ChangeTable(spark, storage.fresh_dir(spark, source_dir, "bureau_feature_changes"), KEY)
+    bureau = read_table(spark, source_dir, "bureau")
+    for sid, cutoff in SNAPSHOT_CUTOFFS.items():
+        table.write(bureau_rollup(bureau.where(F.col("reported_at") < ts_literal(cutoff))), sid, meta={"cutoff": cutoff})
+    return table.changes(old, new).select(KEY, "feature", "old_value", "new_value", "added")
+
+
 def schema_checked_feature_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Offer four candidate application feature tables to a schema-checked write.
 
@@ -426,6 +465,33 @@ FROM bureau WHERE reported_at < TIMESTAMPTZ '2017-07-01 00:00:00+00'
 GROUP BY SK_ID_CURR
 """
 
+REFRESHED_BUREAU_FEATURES_SQL = """
+SELECT f.* EXCLUDE (event_timestamp), r.refreshed
+FROM (""" + BUREAU_FEATURES_SQL + """) f
+JOIN (SELECT SK_ID_CURR, bool_or(reported_at > TIMESTAMPTZ '2018-01-01 00:00:00+00') AS refreshed
+      FROM bureau GROUP BY SK_ID_CURR) r ON r.SK_ID_CURR IS NOT DISTINCT FROM f.SK_ID_CURR
+"""
+
+FEATURE_SNAPSHOT_CHANGES_SQL = """
+WITH early AS (SELECT * FROM bureau WHERE reported_at < TIMESTAMPTZ '2017-01-01 00:00:00+00'),
+late AS (SELECT * FROM bureau WHERE reported_at < TIMESTAMPTZ '2018-01-01 00:00:00+00'),
+a AS (""" + BUREAU_FEATURES_SQL.replace("FROM bureau", "FROM early") + """),
+b AS (""" + BUREAU_FEATURES_SQL.replace("FROM bureau", "FROM late") + """),
+pairs AS (
+  SELECT b.SK_ID_CURR, a.SK_ID_CURR IS NULL AS added,
+         unnest(['bureau_credit_count', 'bureau_credit_active_count', 'bureau_credit_days_enddate_mean',
+                 'bureau_amt_credit_sum', 'bureau_amt_credit_sum_overdue']) AS feature,
+         unnest([a.bureau_credit_count::DOUBLE, a.bureau_credit_active_count, a.bureau_credit_days_enddate_mean,
+                 a.bureau_amt_credit_sum, a.bureau_amt_credit_sum_overdue]) AS old_value,
+         unnest([b.bureau_credit_count::DOUBLE, b.bureau_credit_active_count, b.bureau_credit_days_enddate_mean,
+                 b.bureau_amt_credit_sum, b.bureau_amt_credit_sum_overdue]) AS new_value
+  FROM b LEFT JOIN a ON a.SK_ID_CURR = b.SK_ID_CURR
+)
+SELECT SK_ID_CURR, feature, old_value, new_value, added FROM pairs
+WHERE old_value IS DISTINCT FROM new_value
+  AND coalesce(abs(old_value - new_value) > 1e-9 * greatest(abs(old_value), abs(new_value)), true)
+"""
+
 APPLICATION_HISTORY_SQL = """
 WITH rows AS (
   SELECT DISTINCT * FROM (
