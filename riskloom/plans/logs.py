@@ -106,6 +106,15 @@ def prediction_log_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def compact_logs(table: PredictionLogTable) -> DataFrame:
+    """Merge the small files of every day of a log table; returns each day's rows and files before and after."""
+    merged = table.spark.createDataFrame(
+        table.compact(), "year string, month string, day string, files_before bigint, files_after bigint")
+    rows = table.read().groupBy(*PARTITION_COLS).agg(F.count(F.lit(1)).alias("rows"))
+    return rows.join(merged, list(PARTITION_COLS)).select(
+        *[F.col(p).cast("int").alias(p) for p in PARTITION_COLS], "rows", "files_before", "files_after")
+
+
 def log_redelivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages delivered more than once, with their copy count."""
     messages = read_table(spark, source_dir, "log_messages")

@@ -78,6 +78,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see complete or not at all."""
+    folder, _, name = path.rpartition("/")
+    hidden = f"{folder}/_{name}"
+    write_text(spark, hidden, text)
+    fs, jpath = _fs(spark, path)
+    if not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hidden), jpath):
+        raise OSError(f"could not publish {path}")
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    fs, jpath = _fs(spark, path)
+    return int(fs.getFileStatus(jpath).getLen())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, jpath = _fs(spark, path)
     stream = fs.open(jpath)

@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.sources import snapshots, storage
+from riskloom.plans.logs import compact_logs
+from riskloom.sources import snapshots
 from riskloom.sources.change_table import CHANGED_IN, ChangeTable
+from riskloom.sources.log_table import PredictionLogTable
 from riskloom.sources.rollup_store import RollupStore
 
 UTC = dt.timezone.utc
@@ -64,3 +66,47 @@ def test_refreshes_equal_one_rollup(spark, tmp_path):
     got = {r["k"]: (r["total"], r["n"], r["refreshed"]) for r in store.read().collect()}
     assert got == {1: (5.5, 3, False), 2: (None, 2, False), 3: (1.0, 1, True), None: (3.0, 2, True)}
     assert snapshots.read_snapshot(spark, store.table.path, last).where(F.col(CHANGED_IN) < last).isEmpty()
+
+
+def test_log_files_are_merged_under_readers(spark, tmp_path):
+    table = PredictionLogTable(spark, str(tmp_path / "log"), ["x"])
+
+    def append(ids):
+        rows = [(i, 0, 1.0 * i, 0.5, "t", "m", "2024", "03", f"{4 + i % 2:02d}") for i in ids]
+        table.append(spark.createDataFrame(rows, table.schema))
+
+    def ids():
+        return sorted(r["msg_id"] for r in table.read().collect())
+
+    assert table.compact() == []
+    for i in range(0, 12, 2):
+        append([i, i + 1])
+    before = table.read()  # a reader that began before the merge
+    assert table.compact() == [("2024", "03", "04", 6, 1), ("2024", "03", "05", 6, 1)]
+    assert ids() == list(range(12)) and before.count() == 12
+    assert len(table.read().inputFiles()) == 2
+    assert table.compact() == [("2024", "03", "04", 1, 1), ("2024", "03", "05", 1, 1)]
+    append([2, 12])  # 2 is there already
+    assert ids() == list(range(13))
+    report = {r["day"]: tuple(r) for r in compact_logs(table).collect()}
+    assert report == {4: (2024, 3, 4, 7, 2, 1), 5: (2024, 3, 5, 6, 1, 1)}
+    assert ids() == list(range(13))
+    assert [r["day"] for r in table.read().select("day").distinct().orderBy("day").collect()] == ["04", "05"]
+    assert [n for *_, n in table.compact(target_bytes=1)] == [1, 1]  # never more files than before
+
+
+def test_rows_written_during_a_merge_stay(spark, tmp_path, monkeypatch):
+    table = PredictionLogTable(spark, str(tmp_path / "log"), ["x"])
+    rows = [spark.createDataFrame([(i, 0, 1.0, 0.5, "t", "m", "2024", "03", "04")], table.schema) for i in range(4)]
+    table.append(rows[0])
+    table.append(rows[1])
+    read_files = table._read_files
+
+    def late(files):
+        monkeypatch.setattr(table, "_read_files", read_files)
+        table.append(rows[2])
+        return read_files(files)
+
+    monkeypatch.setattr(table, "_read_files", late)
+    table.compact()
+    assert sorted(r["msg_id"] for r in table.read().collect()) == [0, 1, 2]
