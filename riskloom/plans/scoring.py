@@ -349,18 +349,22 @@ SCORE_APPLICATION_TEST_SQL = (
     + network_sql(_TEST_FEATURES, _PROD.format(alias="prod")) + ")"
 )
 
-_ONLINE_FEATURES = f"""
-WITH s AS ({ONLINE_SNAPSHOT_SQL_REF}), b AS ({BUREAU_FEATURES_SQL_REF})
-SELECT r.request_id, r.SK_ID_CURR,
+
+
+def store_scores_sql(snapshot: str) -> str:
+    """Requests whose applicant is in the online store as ``snapshot`` gives it, scored with its features."""
+    rows = f"""
+WITH s AS ({snapshot}), b AS ({BUREAU_FEATURES_SQL_REF})
+SELECT r.request_id, r.SK_ID_CURR, r.received_at, s.updated_at AS features_updated_at,
        {", ".join(f"coalesce(s.{f}, 0) AS {f}" for f in APPLICATION_FEATURES)},
        {", ".join(f"coalesce(b.{f}, 0) AS {f}" for f in BUREAU_FEATURES)}
 FROM prediction_requests r JOIN s ON s.SK_ID_CURR = r.SK_ID_CURR LEFT JOIN b ON b.SK_ID_CURR = r.SK_ID_CURR
 """
+    return "SELECT *, version AS model_version FROM (" + network_sql(rows, _PROD.format(alias="prod")) + ")"
+
 
 SCORE_REQUESTS_FROM_ONLINE_FEATURES_SQL = (
-    "SELECT request_id, SK_ID_CURR, probability FROM ("
-    + network_sql(_ONLINE_FEATURES, _PROD.format(alias="prod")) + ")"
-)
+    "SELECT request_id, SK_ID_CURR, probability FROM (" + store_scores_sql(ONLINE_SNAPSHOT_SQL_REF) + ")")
 
 REQUEST_REJECT_SUMMARY_SQL = f"""
 WITH v AS ({REQUEST_VALIDATION_SQL}),
