@@ -33,6 +33,12 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def next_month(ts: Column) -> Column:
+    """Start of the UTC calendar month after the one holding ``ts``."""
+    first = F.add_months(F.trunc(utc_date(ts), "month"), 1)
+    return F.timestamp_micros(F.unix_date(first).cast("long") * F.lit(MICROS_PER_DAY))
+
+
 def floor_to(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned interval of ``seconds`` holding ``ts``."""
     step = seconds * MICROS_PER_SECOND

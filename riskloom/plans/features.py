@@ -8,11 +8,13 @@ job's result is what a later job would read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.time import ts_literal, utc, utc_date
+from riskloom.functions.time import next_month, ts_literal, utc, utc_date
 from riskloom.operators.asof import AsOfView, asof_join, asof_join_views, asof_rollup, next_time
 from riskloom.operators.features import (
     credit_count,
@@ -30,8 +32,11 @@ from riskloom.plans.recipe import (
     AS_OF,
     BUREAU_FEATURES,
     BUREAU_VIEW,
+    EMPLOYER_GROUP,
     KEY,
     LABEL,
+    MONTHLY_GROUP_VIEW,
+    MONTHLY_REPORTS_VIEW,
     MODEL_FEATURES,
     TRAINING_FEATURE_REFS,
 )
@@ -120,23 +125,32 @@ def refresh_bureau_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- training set ---------------------------------------------------------------
 
+def _with_entity(df: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, str]:
+    """The frame and the column holding its entity; several keys become one, null if any of them is."""
+    if len(keys) == 1:
+        return df, keys[0]
+    known = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    return df.withColumn("_entity", F.when(known, F.struct(*keys))), "_entity"
+
+
 def historical_features(spine: DataFrame, views: dict, refs: list[str], spine_time: str) -> DataFrame:
     """Point-in-time retrieval of ``view:feature`` references for every spine row.
 
     ``views`` maps a view name to ``(FeatureView, source DataFrame)``. Each view is
-    joined as of the spine time independently, all in one as-of pass; the output
-    keeps the spine's columns and adds the bare feature names in reference order.
+    joined as of the spine time independently, by its entity's keys, which the
+    spine holds too; views of one entity share one as-of pass. The output keeps the
+    spine's columns and adds the bare feature names in reference order.
     """
     resolved = resolve_feature_refs([v for v, _ in views.values()], refs)
-    sources, keys = [], set()
+    passes: dict[tuple[str, ...], list[AsOfView]] = {}
     for name, (view, source) in views.items():
-        wanted = [f for v, f in resolved if v.name == name]
-        if wanted:
-            sources.append(AsOfView(project_view(source, view), view.timestamp_field, wanted))
-            keys.add(view.entity.join_keys[0])
-    if len(keys) != 1:
-        raise ValueError("point-in-time retrieval needs views of one entity key")
-    out = asof_join_views(spine, sources, key=keys.pop(), spine_time=spine_time)
+        if wanted := [f for v, f in resolved if v.name == name]:
+            rows, _ = _with_entity(project_view(source, view), view.entity.join_keys)
+            passes.setdefault(view.entity.join_keys, []).append(AsOfView(rows, view.timestamp_field, wanted))
+    out = spine
+    for keys, sources in passes.items():
+        rows, key = _with_entity(out, keys)
+        out = asof_join_views(rows, sources, key=key, spine_time=spine_time).drop("_entity")
     return out.select(*spine.columns, *[f for _, f in resolved])
 
 
@@ -213,6 +227,20 @@ def point_in_time_training_set(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def multi_entity_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled revisions with last known monthly features of the applicant and of the income and employer group."""
+    train, bureau = read_table(spark, source_dir, "application_train"), read_table(spark, source_dir, "bureau")
+    reports = bureau.groupBy(KEY, next_month(F.col("reported_at")).alias("known_from")).agg(
+        F.count(F.lit(1)).alias("reports"), F.sum("AMT_CREDIT_SUM_OVERDUE").alias("overdue"))
+    groups = train.groupBy(*EMPLOYER_GROUP.join_keys, next_month(F.col("updated_at")).alias("known_from")).agg(
+        F.count(F.lit(1)).alias("applications"), F.avg("AMT_CREDIT").alias("mean_credit"))
+    spine = train.where(F.col(LABEL).isNotNull()).select(KEY, "updated_at", *EMPLOYER_GROUP.join_keys, LABEL)
+    views = {v.name: (v, rows) for v, rows in ((MONTHLY_REPORTS_VIEW, reports), (MONTHLY_GROUP_VIEW, groups))}
+    refs = [f"{name}:{feature}" for name, (view, _) in views.items() for feature in view.feature_names]
+    found = historical_features(spine, views, refs, "updated_at")
+    return found.select(*[c for c in found.columns if c != LABEL], LABEL)
+
+
 def point_in_time_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each bureau report, the applicant's application features as known when it arrived."""
     spine = read_table(spark, source_dir, "bureau").select(KEY, "SK_ID_BUREAU", "reported_at")
@@ -465,6 +493,28 @@ FROM bureau WHERE reported_at < TIMESTAMPTZ '2017-07-01 00:00:00+00'
 GROUP BY SK_ID_CURR
 """
 
+MULTI_ENTITY_TRAINING_SET_SQL = """
+WITH reports AS (
+  SELECT SK_ID_CURR, date_trunc('month', reported_at AT TIME ZONE 'UTC') + INTERVAL 1 month AS known_from,
+         count(*) AS reports, sum(AMT_CREDIT_SUM_OVERDUE) AS overdue
+  FROM bureau GROUP BY 1, 2
+), groups AS (
+  SELECT NAME_INCOME_TYPE, ORGANIZATION_TYPE,
+         date_trunc('month', updated_at AT TIME ZONE 'UTC') + INTERVAL 1 month AS known_from,
+         count(*) AS applications, avg(AMT_CREDIT) AS mean_credit
+  FROM application_train GROUP BY 1, 2, 3
+), spine AS (
+  SELECT SK_ID_CURR, updated_at AT TIME ZONE 'UTC' AS updated_at, NAME_INCOME_TYPE, ORGANIZATION_TYPE, TARGET
+  FROM application_train WHERE TARGET IS NOT NULL
+)
+SELECT s.SK_ID_CURR, s.updated_at, s.NAME_INCOME_TYPE, s.ORGANIZATION_TYPE,
+       r.reports, r.overdue, g.applications, g.mean_credit, s.TARGET
+FROM spine s
+ASOF LEFT JOIN reports r ON r.SK_ID_CURR = s.SK_ID_CURR AND s.updated_at >= r.known_from
+ASOF LEFT JOIN groups g ON g.NAME_INCOME_TYPE = s.NAME_INCOME_TYPE AND g.ORGANIZATION_TYPE = s.ORGANIZATION_TYPE
+  AND s.updated_at >= g.known_from
+"""
+
 REFRESHED_BUREAU_FEATURES_SQL = """
 SELECT f.* EXCLUDE (event_timestamp), r.refreshed
 FROM (""" + BUREAU_FEATURES_SQL + """) f

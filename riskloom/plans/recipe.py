@@ -52,6 +52,22 @@ BUREAU_VIEW = FeatureView(
     ]),
 )
 
+EMPLOYER_GROUP = Entity("employer_group", ("NAME_INCOME_TYPE", "ORGANIZATION_TYPE"))
+
+# Features of whole months, known from the start of the next.
+MONTHLY_REPORTS_VIEW = FeatureView(
+    "monthly_reports",
+    LOAN,
+    T.StructType([T.StructField("reports", T.LongType()), T.StructField("overdue", T.DoubleType())]),
+    timestamp_field="known_from",
+)
+MONTHLY_GROUP_VIEW = FeatureView(
+    "monthly_group",
+    EMPLOYER_GROUP,
+    T.StructType([T.StructField("applications", T.LongType()), T.StructField("mean_credit", T.DoubleType())]),
+    timestamp_field="known_from",
+)
+
 # Declared schema of the application feature table as the view stores it.
 APPLICATION_TABLE_SCHEMA = T.StructType(
     [T.StructField(KEY, T.LongType()), *APPLICATION_VIEW.schema.fields,

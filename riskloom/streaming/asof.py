@@ -81,14 +81,14 @@ def _order(values: tuple) -> tuple:
     return tuple((v is not None, v) for v in values)
 
 
-def _numbered(df: DataFrame, columns: Sequence[str], prefix: str) -> tuple[list[Column], list[T.StructField]]:
+def numbered_columns(df: DataFrame, columns: Sequence[str], prefix: str) -> tuple[list[Column], list[T.StructField]]:
     """The columns under names that clash with no other, timestamps as microseconds, which Python keeps exactly."""
     plain = [F.unix_micros(c) if isinstance(df.schema[c].dataType, T.TimestampType) else F.col(c) for c in columns]
     named = [c.alias(f"{prefix}{i}") for i, c in enumerate(plain)]
     return named, [T.StructField(f.name, f.dataType) for f in df.select(*named).schema.fields]
 
 
-def _restored(df: DataFrame, columns: Sequence[str], prefix: str) -> list[Column]:
+def restored_columns(df: DataFrame, columns: Sequence[str], prefix: str) -> list[Column]:
     return [(F.timestamp_micros(f"{prefix}{i}") if isinstance(df.schema[c].dataType, T.TimestampType)
              else F.col(f"{prefix}{i}")).alias(c) for i, c in enumerate(columns)]
 
@@ -107,8 +107,8 @@ def stream_asof_join(
     A key with very many spine rows is dealt over ``splits`` groups. The session
     needs the RocksDB state store.
     """
-    spine_cols, spine_fields = _numbered(spine, spine.columns, "s")
-    wanted, feature_fields = _numbered(features, feature_cols, "f")
+    spine_cols, spine_fields = numbered_columns(spine, spine.columns, "s")
+    wanted, feature_fields = numbered_columns(features, feature_cols, "f")
     rows = spine.select(
         F.col(key).alias("_key"), F.pmod(F.xxhash64(*spine.columns), F.lit(splits)).cast("int").alias("_split"),
         F.unix_micros(spine_time).alias("at"), F.lit(True).alias("is_spine"), *spine_cols)
@@ -122,5 +122,5 @@ def stream_asof_join(
         T.StructField("_number", T.LongType()), *spine_fields, T.StructField("_matched", T.BooleanType()), *feature_fields])
     answers = both.groupBy("_key", "_split").transformWithState(
         _NewestFeatures(spine_fields, feature_fields), result, "Update", "None")
-    return answers.select(*ROW_KEYS, *_restored(spine, spine.columns, "s"), *_restored(features, feature_cols, "f"),
+    return answers.select(*ROW_KEYS, *restored_columns(spine, spine.columns, "s"), *restored_columns(features, feature_cols, "f"),
                           F.col("_matched").alias(matched_col))

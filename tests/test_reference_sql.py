@@ -17,6 +17,7 @@ PAIRS = [
     (features.materialize_online_incremental, features.ONLINE_SNAPSHOT_SQL),
     (features.online_feature_lookup, features.ONLINE_LOOKUP_SQL),
     (features.feature_snapshot_as_of, features.FEATURE_SNAPSHOT_AS_OF_SQL),
+    (features.multi_entity_training_set, features.MULTI_ENTITY_TRAINING_SET_SQL),
     (features.refresh_bureau_features, features.REFRESHED_BUREAU_FEATURES_SQL),
     (features.feature_snapshot_changes, features.FEATURE_SNAPSHOT_CHANGES_SQL),
     (features.application_feature_history, features.APPLICATION_HISTORY_SQL),
@@ -67,7 +68,7 @@ def test_job_matches_reference_sql(spark, sf0001, job, sql):
 
 
 ODD_PAIRS = [p for p in PAIRS if p[0] in {
-    features.refresh_bureau_features, features.feature_snapshot_changes,
+    features.refresh_bureau_features, features.feature_snapshot_changes, features.multi_entity_training_set,
     features.build_bureau_features, features.build_training_set, features.point_in_time_join,
     features.point_in_time_training_set, features.materialize_online_incremental, features.application_feature_history,
     profiles.application_missing_rates, profiles.bureau_rereported_credits, profiles.application_revision_audit,
