@@ -171,6 +171,12 @@ def test_exact_auc_matches_pairwise_count(spark):
     for g in range(3):
         idx = [i for i in range(600) if groups[i] == g]
         assert got[g] == pytest.approx(_brute_auc([scores[i] for i in idx], [labels[i] for i in idx]), abs=1e-12)
+    many = [(g, round(float(s), 1), int(y)) for g in range(1000) for s, y in zip(rng.random(6), rng.random(6) < 0.5)]
+    found = exact_auc(spark.createDataFrame(many, "g int, s double, y int"), "s", "y", group="g")
+    assert len(found.columns) == 4
+    for r in found.collect():
+        own = [(s, y) for g, s, y in many[6 * r["g"] : 6 * r["g"] + 6]]
+        assert r["auc"] == (None if (want := _brute_auc(*zip(*own))) is None else pytest.approx(want))
     one_class = spark.createDataFrame([(0.2, 1), (0.3, 1)], "s double, y int")
     assert exact_auc(one_class, "s", "y").first()["auc"] is None
 
