@@ -6,11 +6,11 @@ group, whose size the caller bounds) in memory.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import regex
 
 WORK_CHARS = 1_000_000
 """Characters handled at once by array code; temporaries take about 60 bytes each."""
@@ -107,7 +107,7 @@ class RollingHash:
         return mix((self._sums[ends] - self._sums[starts]) * self._shift[starts] + (ends - starts).astype(np.uint64))
 
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 class Words:

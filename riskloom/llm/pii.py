@@ -62,7 +62,7 @@ def _small_parts(address: Column) -> Column:
 class Kind:
     """A kind of personal data.
 
-    ``score`` holds for a valid match; a word of ``context`` nearby adds 0.3. Kinds
+    ``score`` holds for a valid match; a word nearby that begins with one of ``context`` adds 0.3. Kinds
     scored ``MIN_SCORE`` or more are reported wherever they are valid.
     ``needs`` is a plain string without which a text can't hold a match.
     """
@@ -77,17 +77,17 @@ class Kind:
 
 KINDS = (
     Kind("email", _run_of("A-Za-z0-9._%+-") + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-         lambda m: F.lit(True), 0.7, "mail|contact", needs="@"),
-    Kind("ip", _run_of("0-9") + r"\.[0-9]++\.[0-9]++\.[0-9]++", _small_parts, 0.6, r"\bip\b|address|host|server"),
+         lambda m: F.lit(True), 0.7, "e-?mail|mail|contact", needs="@"),
+    Kind("ip", _run_of("0-9") + r"\.[0-9]++\.[0-9]++\.[0-9]++", _small_parts, 0.6, r"ip\b|address|host|server"),
     Kind("card", r"(?:\G|(?<![0-9]))[0-9](?:[ -]?[0-9]){12,}+",
          lambda m: F.length(_digits(m)).between(13, 19) & luhn_valid(F.right(_digits(m), F.lit(19))),
          0.7, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15),
-         0.6, "phone|call|tel|mobile", needs="+"),
+         0.6, "(?:cell|smart)?phone|call|tel|mobile", needs="+"),
     Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", mod97_valid, 0.6,
          r"iban|account|bank"),
     Kind("local_phone", r"(?<![0-9+(] ?)\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", lambda m: F.lit(True),
-         0.3, "phone|call|tel|mobile"),
+         0.3, "(?:cell|smart)?phone|call|tel|mobile"),
 )
 
 
@@ -115,7 +115,7 @@ def _spans(text: Column, kind: Kind) -> Column:
         F.lit(kind.name).alias("kind"), (s["end"] - F.length(s["match"])).alias("start"), s["end"].alias("end"),
         (F.lit(kind.score)
          + F.when(F.rlike(F.lower(_around(text, s["end"] - F.length(s["match"]), s["end"])),
-                          F.lit(kind.context)), 0.3).otherwise(0.0)
+                          F.lit(rf"\b(?:{kind.context})")), 0.3).otherwise(0.0)
          ).alias("score"),
     ))
     return F.coalesce(F.filter(scored, lambda s: s["score"] >= MIN_SCORE),

@@ -61,7 +61,7 @@ def search_top_k(
     """Each query's ``k`` vectors of highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both sides have a ``vec_id`` and an array of long without nulls; only arrays
-    of equal length are compared. Queries are rows of ``vectors`` too: a query's
+    of equal length are compared, null and empty ones with nothing. Queries are rows of ``vectors`` too: a query's
     own row is left out, once, but other rows with its id are not. Ties go to the
     smaller id, null last. A query row that occurs twice gives its results twice.
     With fewer than ``k`` other vectors, all are returned.
@@ -69,6 +69,7 @@ def search_top_k(
     Queries and vectors meet shard by shard, so a task holds at most
     ``QUERY_ROWS`` queries and ``SHARD_ROWS`` vectors, on average.
     """
+    vectors, queries = (side.where(F.size(vector) > 0) for side in (vectors, queries))
     docs = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"), F.size(vector).alias("terms"))
     asked = queries.select(F.col(vec_id).alias("query_id"), F.col(vector).alias("vector"))
     asked = asked.groupBy("query_id", "vector").agg(F.count(F.lit(1)).alias("times"), F.size("vector").alias("terms"))

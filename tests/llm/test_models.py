@@ -26,7 +26,7 @@ def test_words_are_labelled_in_code_switched_text():
     found = np.array(model.languages)[model.word_probabilities(words).argmax(axis=1)]
     truth = np.array(["aa"] * 30 + ["cc"] * 20 + ["bb"] * 25)
     assert (found == truth).mean() > 0.95
-    lang, score = model.identify([None, "", "123 !", sentence("bb", rng, 5000), "ZUNG mung"])
+    lang, score = model.identify([None, "", "123 ! ½ ² ①", sentence("bb", rng, 5000), "ZUNG mung"])
     assert lang == ["und", "und", "und", "bb", "bb"]
     assert (score[:3] == 0).all() and score[3] > 0.9 and (score <= 1).all()
 

@@ -183,6 +183,11 @@ def test_top_k_equals_sorting_all_scores(spark, monkeypatch, scale):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
+def test_null_and_empty_vectors_take_no_part(spark):
+    df = spark.createDataFrame([(0, []), (20, []), (1, None), (2, [1]), (40, [2])], "vec_id long, vector array<long>")
+    assert [tuple(r) for r in top_k.search_top_k(df, df.where("vec_id % 20 = 0"), 3).collect()] == [(40, 1, 2, 2)]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 400)] + [(7, 7)]
     found = graph.connected_components(spark.createDataFrame(links, "node long, root long")).collect()

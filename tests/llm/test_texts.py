@@ -143,3 +143,9 @@ def test_context_words_reach_past_other_numbers_and_back(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [(s.start, s.end) for s in r.pii] for r in pii.find_personal_data(df).collect()}
     assert found == {0: [(5, 17), (21, 33)], 1: [(0, 12)], 2: [(0, 12), (16, 28)], 3: [], 4: []}
+
+
+def test_context_inside_other_words_does_not_count(spark):
+    """Made-up numbers beside words that only contain a context word."""
+    df = spark.createDataFrame([("Basically lot 555 123 4567",), ("Telephone 555 123 4567",)], "text string").coalesce(1)
+    assert [len(r.pii) for r in pii.find_personal_data(df).collect()] == [0, 1]
