@@ -212,6 +212,12 @@ def _sketch_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def _character_counts(codes: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """How often characters of each of 32 kinds occur in each line."""
+    owner = np.repeat(np.arange(len(size)), size)
+    return np.bincount(owner * 32 + codes % 32, minlength=len(size) * 32).reshape(-1, 32).astype(np.int32)
+
+
 def _neighbours(group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of rows of equal ``group`` (rows are sorted by it), a distance between rows at a time."""
     i = np.arange(len(group))
@@ -292,7 +298,7 @@ def _linked(frames: Iterator[pd.DataFrame], edits: int | None) -> Iterator[pd.Da
         line = rows["line"].to_numpy()[np.unique(number, return_index=True)[1]]
         codes, size = _code_points("".join(line)), np.array([len(x) for x in line])
         ends = np.cumsum(size)
-        sketch, allowed = _sketches(codes, ends - size, ends), _edits_of(size, edits)
+        sketch, counts, allowed = _sketches(codes, ends - size, ends), _character_counts(codes, size), _edits_of(size, edits)
         block, split = rows["block"].to_numpy(), (rows["lo"] != rows["hi"]).to_numpy()
         pairs = [np.array([], dtype=np.int64)]
         for i, j in _neighbours(group):
@@ -300,6 +306,8 @@ def _linked(frames: Iterator[pd.DataFrame], edits: int | None) -> Iterator[pd.Da
             a, b = number[i[new]], number[j[new]]
             most = np.minimum(allowed[a], allowed[b])
             near = (np.abs(size[a] - size[b]) <= most) & (_sketch_distance(sketch[a], sketch[b]) <= 2 * most) & (a != b)
+            a, b, most = a[near], b[near], most[near]
+            near = np.abs(counts[a] - counts[b]).sum(axis=1) <= 2 * most
             pairs.append(np.minimum(a, b)[near] * len(node) + np.maximum(a, b)[near])
         a, b = np.divmod(np.unique(np.concatenate(pairs)), len(node))
         root, most = np.arange(len(node)), 1
