@@ -125,6 +125,22 @@ def test_repeated_lines_equal_all_pairs(spark, edits):
                     for i, t in documents + [(99, None), (None, "")]}
 
 
+def test_distances_are_exact_at_the_borders_of_machine_words():
+    """Invented lines with changes at either end, where the answer is settled early or late."""
+    rng = random.Random(4)
+    left, right, edits, want = [], [], [], []
+    for length in [0, 1, 31, 32, 63, 64, 65, 127, 128, 129, 300] * 4:
+        base = "".join(rng.choices("abc é汉🙂", k=length))
+        for changed in range(0, min(length, 31) + 1, 5):
+            for copy in ("#" * changed + base[changed:], base[: length - changed] + "#" * changed, base + "#" * changed):
+                for most in {max(changed - 1, 0), changed}:
+                    left.append(base)
+                    right.append(copy)
+                    edits.append(most)
+                    want.append(changed <= most)
+    assert lines.within_edits(left, right, np.array(edits)).tolist() == want
+
+
 def test_allowed_edits_grow_with_the_line(spark):
     """Invented lines of 20 to 900 characters with up to a few more edits than they may have."""
     rng = random.Random(9)
