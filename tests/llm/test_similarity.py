@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from riskloom.llm import graph, lines, near_documents, near_vectors, top_k
@@ -141,6 +143,20 @@ def test_distances_are_exact_at_the_borders_of_machine_words():
     assert lines.within_edits(left, right, np.array(edits)).tolist() == want
 
 
+def test_comparing_long_lines_takes_little_memory():
+    """Invented lines, two to a group, whose characters together would fill large arrays."""
+    rng = random.Random(6)
+    base = ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(1500)]
+    text = [x for line in base for x in (line, line[:-1] + "#")]
+    rows = pd.DataFrame({"key": np.arange(len(text)) // 2, "lo": 0, "hi": 0, "block": 0, "node": np.arange(len(text)), "line": text})
+    tracemalloc.start()
+    links = pd.concat(lines._linked(iter([rows]), None))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links["root"].tolist() == list(range(0, len(text), 2))
+    assert peak < 150e6
+
+
 def test_allowed_edits_grow_with_the_line(spark):
     """Invented lines of 20 to 900 characters with up to a few more edits than they may have."""
     rng = random.Random(9)
