@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.time import utc, utc_date
-from riskloom.model.network import Network, logit, sigmoid
+from riskloom.model.network import Network, logit, logits, sigmoid
 from riskloom.model.registry import ModelRegistry
 from riskloom.operators.features import fill_missing
 from riskloom.operators.latest import latest_per_key
@@ -119,15 +119,15 @@ def log_encode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shadow_score_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every valid item scored by prod and shadow, and their difference (one pass, two UDFs)."""
+    """Every valid item scored by prod and shadow, and their difference in one pass."""
     _, prod = aliased_network(spark, source_dir, PROD)
     _, shadow = aliased_network(spark, source_dir, SHADOW)
     items = validated_requests(spark, source_dir).where(F.col("request_valid")).select(
         "request_id", "position", *feature_columns()
     )
-    both = items.select(
-        "request_id", "position",
-        sigmoid(logit(prod)).alias("prod_probability"), sigmoid(logit(shadow)).alias("shadow_probability"),
+    both = items.withColumn("__logits", logits([prod, shadow])).select(
+        "request_id", "position", sigmoid(F.col("__logits")[0]).alias("prod_probability"),
+        sigmoid(F.col("__logits")[1]).alias("shadow_probability"),
     )
     return both.withColumn("diff", F.col("shadow_probability") - F.col("prod_probability"))
 
@@ -206,9 +206,9 @@ def score_reasons(rows: DataFrame, net: Network) -> DataFrame:
         return net.with_scaler(net.mean, scale)
 
     features = net.feature_order
-    scored = rows.withColumns({"__logit": logit(net)} | {f"__without_{f}": logit(at_mean(i)) for i, f in enumerate(features)})
+    scored = rows.withColumn("__logits", logits([net, *map(at_mean, range(len(features)))]))
     reasons = F.array(*[
-        F.struct((F.col(f"__without_{f}") - F.col("__logit")).alias("lowers"), F.lit(i).alias("position"),
+        F.struct((F.col("__logits")[i + 1] - F.col("__logits")[0]).alias("lowers"), F.lit(i).alias("position"),
                  F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
         for i, f in enumerate(features)])
     ranked = scored.select(*rows.columns, F.posexplode(F.array_sort(reasons)).alias("__place", "__reason"))

@@ -267,6 +267,24 @@ def test_numpy_and_spark_forward_agree(spark):
     assert np.allclose(got, forward(net, np.array(rows)))
 
 
+def test_several_networks_score_in_one_python_pass(spark):
+    from riskloom.model.network import init_network, logits
+
+    nets = [init_network(["a", "b", "c"], seed=5), init_network(["c", "a"], seed=6)]
+    df = spark.createDataFrame([(1.5, -2.0, 3.25), (0.0, None, 0.5)], "a double, b double, c double")
+    for row in df.select(logits(nets).alias("z"), *[logit(net).alias(f"z{i}") for i, net in enumerate(nets)]).collect():
+        assert row["z"] == pytest.approx([row["z0"], row["z1"]])
+
+
+def test_reasons_of_a_score_take_one_python_pass(spark):
+    from riskloom.plans.scoring import score_reasons
+
+    reasons = score_reasons(spark.createDataFrame([(7, 1.0, 2.0)], "k long, a double, b double"), _tiny_network())
+    assert reasons._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    got = [(r["k"], r["feature"], r["value"], r["contribution"], r["reason_rank"]) for r in reasons.collect()]
+    assert got == [(7, "b", 2.0, 6.0, 1), (7, "a", 1.0, 2.0, 2)]
+
+
 # --- JSON logs and requests -------------------------------------------------------------------------
 
 # Made-up message bodies for the test: valid, empty, junk and shape errors.
