@@ -285,6 +285,30 @@ def test_reasons_of_a_score_take_one_python_pass(spark):
     assert got == [(7, "b", 2.0, 6.0, 1), (7, "a", 1.0, 2.0, 2)]
 
 
+class _Scored(Exception):
+    """The validation rows as every epoch's network scored them."""
+
+
+def test_epochs_are_validated_in_one_python_pass(spark, monkeypatch):
+    from riskloom.plans import modeling
+
+    rows = spark.range(40).select(
+        *[(F.col("id") * (i + 1) % 7).cast("double").alias(f) for i, f in enumerate(modeling.MODEL_FEATURES)],
+        (F.col("id") % 2).cast("int").alias(modeling.LABEL),
+        F.when(F.col("id") % 4 == 0, "validation").otherwise("train").alias("split"))
+
+    def auc(scored, *_, **__):
+        raise _Scored(scored)
+
+    monkeypatch.setattr(modeling, "split_training_rows", lambda *_: rows)
+    monkeypatch.setattr(modeling, "exact_auc", auc)
+    with pytest.raises(_Scored) as found:
+        modeling.train_credit_model(spark, "", epochs=2)
+    scored = found.value.args[0]
+    assert scored._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(r["epoch"] for r in scored.collect()) == [1] * 10 + [2] * 10
+
+
 # --- JSON logs and requests -------------------------------------------------------------------------
 
 # Made-up message bodies for the test: valid, empty, junk and shape errors.
