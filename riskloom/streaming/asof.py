@@ -1,126 +1,63 @@
 """A left as-of join of two streams whose rows come in any order.
 
-Each key keeps its feature rows by time and the spine rows served so far. A new
-spine row is answered at once with what is known; a feature row that comes later
-answers anew exactly those earlier spine rows for which it is the newest. Nothing
-is dropped for being late, so state grows with the input.
+The rows that have arrived are kept in two tables, one folder per micro-batch. A
+new spine row is answered at once with what is known; feature rows that come later
+answer anew the earlier spine rows of their keys from their time on. Nothing is
+dropped for being late, so the tables grow with the input.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-SPLITS = 8
-"""Groups a key's spine rows are dealt to; each keeps a copy of the key's few feature rows."""
+from riskloom.operators.asof import asof_join
 
-ROW_KEYS = ["_key", "_split", "_number"]
-"""Columns that name a spine row in the answers."""
+ROW_KEYS = ["_arrived_in", "_number"]
+"""Columns that name a spine row in the answers: its micro-batch, and its number there."""
 
-_AT = T.StructField("at", T.LongType())
 
+def both_streams(spine: DataFrame, features: DataFrame) -> DataFrame:
+    """The rows of two streams as one, each in a column of its own: ``_spine`` and ``_feature``."""
+    return spine.select(F.struct("*").alias("_spine")).unionByName(
+        features.select(F.struct("*").alias("_feature")), allowMissingColumns=True)
 
-class _NewestFeatures(StatefulProcessor):
-    """State of one key and split: features by time (microseconds), and spine rows in order of arrival."""
 
-    def __init__(self, spine: list[T.StructField], features: list[T.StructField]):
-        self._spine_fields, self._feature_fields = spine, features
-        self._names = [*ROW_KEYS, *(f.name for f in spine), "_matched", *(f.name for f in features)]
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._features = handle.getMapState("features", T.StructType([_AT]), T.StructType(self._feature_fields))
-        self._spine = handle.getListState("spine", T.StructType([_AT, *self._spine_fields]))
-        self._count = handle.getValueState("count", T.StructType([T.StructField("rows", T.LongType())]))
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = {at[0]: tuple(found) for at, found in self._features.iterator()}
-        arrived, new = [], set()
-        for row in rows:
-            if row["is_spine"]:
-                arrived.append((row["at"], *(row[f.name] for f in self._spine_fields)))
-            else:
-                at, found = row["at"], tuple(row[f.name] for f in self._feature_fields)
-                if at not in known or _order(found) > _order(known[at]):
-                    known[at] = found
-                    new.add(at)
-        times = sorted(known)
-
-        def newest(at: int | None) -> int | None:
-            place = 0 if at is None else bisect_right(times, at)
-            return times[place - 1] if place else None
-
-        def answer(number: int, row: tuple) -> Row:
-            found = known.get(newest(row[0]))
-            values = *key, number, *row[1:], found is not None, *(found or [None] * len(self._feature_fields))
-            return Row(**dict(zip(self._names, values)))
-
-        count = self._count.get()[0] if self._count.exists() else 0
-        if new and count:
-            for number, row in enumerate(self._spine.get()):
-                if newest(row[0]) in new:
-                    yield answer(number, tuple(row))
-        for at in new:
-            self._features.updateValue((at,), known[at])
-        if arrived:
-            self._spine.appendList(arrived)
-            self._count.update((count + len(arrived),))
-        for number, row in enumerate(arrived, count):
-            yield answer(number, row)
-
-    def close(self) -> None:
-        pass
-
-
-def _order(values: tuple) -> tuple:
-    """Nulls first, so that of equally new feature rows the same one counts whatever comes first."""
-    return tuple((v is not None, v) for v in values)
-
-
-def numbered_columns(df: DataFrame, columns: Sequence[str], prefix: str) -> tuple[list[Column], list[T.StructField]]:
-    """The columns under names that clash with no other, timestamps as microseconds, which Python keeps exactly."""
-    plain = [F.unix_micros(c) if isinstance(df.schema[c].dataType, T.TimestampType) else F.col(c) for c in columns]
-    named = [c.alias(f"{prefix}{i}") for i, c in enumerate(plain)]
-    return named, [T.StructField(f.name, f.dataType) for f in df.select(*named).schema.fields]
-
-
-def restored_columns(df: DataFrame, columns: Sequence[str], prefix: str) -> list[Column]:
-    return [(F.timestamp_micros(f"{prefix}{i}") if isinstance(df.schema[c].dataType, T.TimestampType)
-             else F.col(f"{prefix}{i}")).alias(c) for i, c in enumerate(columns)]
-
-
-def stream_asof_join(
-    spine: DataFrame, features: DataFrame, *, key: str, spine_time: str, feature_time: str,
-    feature_cols: Sequence[str], matched_col: str = "matched", splits: int = SPLITS,
-) -> DataFrame:
-    """Answers to a stream of spine rows: the features of the same key as known at each row's time.
+def asof_answers(
+    path: str, *, key: str, spine_time: str, feature_time: str, feature_cols: Sequence[str], matched_col: str = "matched",
+) -> Callable[[DataFrame, int], DataFrame]:
+    """A function of a micro-batch of :func:`both_streams` and its id: the features as known at each spine row's time.
 
     Columns: ``ROW_KEYS``, the spine's columns, ``feature_cols`` and
     ``matched_col``. A later answer with the same ``ROW_KEYS`` replaces the
     earlier one. Null keys and times match nothing. Of feature rows with equal
     times the greatest values count, nulls lowest.
 
-    A key with very many spine rows is dealt over ``splits`` groups. The session
-    needs the RocksDB state store.
+    Rows are kept under ``path``; a replayed batch replaces its own. A batch reads the stored
+    feature rows of its keys, and stored spine rows only if it brings feature rows.
     """
-    spine_cols, spine_fields = numbered_columns(spine, spine.columns, "s")
-    wanted, feature_fields = numbered_columns(features, feature_cols, "f")
-    rows = spine.select(
-        F.col(key).alias("_key"), F.pmod(F.xxhash64(*spine.columns), F.lit(splits)).cast("int").alias("_split"),
-        F.unix_micros(spine_time).alias("at"), F.lit(True).alias("is_spine"), *spine_cols)
-    known = features.where(F.col(key).isNotNull() & F.col(feature_time).isNotNull()).select(
-        F.col(key).alias("_key"), F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("_split"),
-        F.unix_micros(feature_time).alias("at"), F.lit(False).alias("is_spine"), *wanted)
-    both = rows.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in feature_fields]).unionByName(
-        known.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in spine_fields]))
-    result = T.StructType([
-        T.StructField("_key", spine.schema[key].dataType), T.StructField("_split", T.IntegerType()),
-        T.StructField("_number", T.LongType()), *spine_fields, T.StructField("_matched", T.BooleanType()), *feature_fields])
-    answers = both.groupBy("_key", "_split").transformWithState(
-        _NewestFeatures(spine_fields, feature_fields), result, "Update", "None")
-    return answers.select(*ROW_KEYS, *restored_columns(spine, spine.columns, "s"), *restored_columns(features, feature_cols, "f"),
-                          F.col("_matched").alias(matched_col))
+
+    def answers(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        arrived = batch.where(F.col("_spine").isNotNull()).select(F.monotonically_increasing_id().alias("_number"), "_spine.*")
+        arrived.write.mode("overwrite").parquet(f"{path}/spine/_arrived_in={int(batch_id)}")
+        usable = batch.select("_feature.*").where(F.col(key).isNotNull() & F.col(feature_time).isNotNull())
+        usable.select(key, feature_time, *feature_cols).write.mode("overwrite").parquet(
+            f"{path}/features/_arrived_in={int(batch_id)}")
+
+        spine, known = (spark.read.parquet(f"{path}/{name}").where(F.col("_arrived_in") <= int(batch_id))
+                        for name in ("spine", "features"))
+        is_new = F.col("_arrived_in") == int(batch_id)
+        due = spine.where(is_new)
+        since = known.where(is_new).groupBy(key).agg(F.min(feature_time).alias("_since"))
+        if not since.isEmpty():
+            corrected = spine.where(~is_new).join(since, key).where(F.col(spine_time) >= F.col("_since"))
+            due = due.unionByName(corrected.drop("_since"))
+        known = known.drop("_arrived_in").join(due.select(key).distinct(), key, "left_semi")
+        columns = [*ROW_KEYS, *(c for c in spine.columns if c not in ROW_KEYS)]
+        return asof_join(due.select(*columns), known, key=key, spine_time=spine_time, feature_time=feature_time,
+                         feature_cols=feature_cols, matched_col=matched_col)
+
+    return answers
