@@ -95,7 +95,7 @@ def serve_requests(validated: DataFrame, net: Network, version: int, out_dir: st
     def land(rows: DataFrame, name: str) -> DataFrame:
         path = f"{out_dir}/{name}/batch_id={int(batch_id)}"
         rows.write.mode("overwrite").parquet(path)
-        return rows.sparkSession.read.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     land(rejected_requests(validated), "rejects")
     scored = land(scored_items(validated, net, version), "scored")
